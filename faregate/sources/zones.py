@@ -69,3 +69,16 @@ def read_zone_csv(spark: SparkSession, path: str, tokens: Sequence[str] = MISSIN
 def landed_zones(zones: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """A landed lookup table conformed to the declared schema, tokens read as missing."""
     return null_tokens(conform(zones, ZONE_SOURCE_SCHEMA), tokens=tokens)
+
+
+def _token_case(column: str) -> str:
+    tokens = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END AS {column}"
+
+
+# DuckDB form of the landed lookup with missing-value tokens read as NULL.
+LANDED_ZONES_SQL = (
+    "(SELECT LocationID, "
+    + ", ".join(_token_case(c) for c in ZONE_TEXT_COLUMNS)
+    + " FROM taxi_zones)"
+)

@@ -17,7 +17,14 @@ from faregate.operators.quality import (
     payload_column,
     tag_failures,
 )
-from faregate.schemas import LANDED_TRIPS_COLUMNS, LANDED_TRIPS_SCHEMA, QUARANTINE_SCHEMA, TRIP_SOURCE_COLUMNS, conform
+from faregate.schemas import (
+    LANDED_TRIPS_COLUMNS,
+    LANDED_TRIPS_SCHEMA,
+    QUARANTINE_SCHEMA,
+    TRIP_SOURCE_COLUMNS,
+    conform,
+    floating_columns,
+)
 
 # Files taken per micro-batch; small batches keep each one quick to redo.
 FILES_PER_BATCH = 1
@@ -34,7 +41,7 @@ def landed_trip_stream(spark: SparkSession, landing_dir: str, schema: T.StructTy
 
 
 def _tagged(stream: DataFrame) -> DataFrame:
-    rows = conform(stream, LANDED_TRIPS_SCHEMA)
+    rows = conform(stream, LANDED_TRIPS_SCHEMA, nan_to_null=False)
     return tag_failures(rows, TRIP_RULES)
 
 
@@ -61,7 +68,7 @@ def stream_validate_trips(
     failing = tagged.where(is_quarantined()).select(
         F.lit(TRIPS_TABLE).alias("source_table"),
         F.concat_ws(REASON_SEPARATOR, F.col(FAILURES)).alias("failure_reason"),
-        payload_column(LANDED_TRIPS_COLUMNS).alias("record_content"),
+        payload_column(LANDED_TRIPS_COLUMNS, floating=floating_columns(tagged)).alias("record_content"),
         pickup_day(F.col("tpep_pickup_datetime")).alias("ingestion_date"),
         F.current_timestamp().alias("ingestion_timestamp"),
     )

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregate.functions.timecols import as_date
-from faregate.operators.quality import TRIPS_TABLE, WEATHER_TABLE, ZONES_TABLE
+from faregate.operators.quality import (
+    TRIP_REASONS_SQL,
+    TRIPS_TABLE,
+    WEATHER_REASONS_SQL,
+    WEATHER_TABLE,
+    ZONE_REASONS_SQL,
+    ZONES_TABLE,
+)
 from faregate.plans import daily, loads, validation
 from faregate.plans.warehouse import (
     QUARANTINE_PARTITIONS,
@@ -29,6 +36,7 @@ from faregate.plans.warehouse import (
 from faregate.schemas import QUARANTINE_SCHEMA, RAW_TRIPS_SCHEMA, conform
 from faregate.session import new_work_dir
 from faregate.sources import landed
+from faregate.sources.zones import LANDED_ZONES_SQL
 
 DEFAULT_DAY = "2025-01-01"
 DEFAULT_LAST_DAY = "2025-01-31"
@@ -185,3 +193,18 @@ def run_validation_counts(spark: SparkSession, tables_dir: str, day: str = DEFAU
     return spark.createDataFrame(rows, VALIDATION_COUNTS_SCHEMA)
 
 
+
+
+# ------------------------------------------------------------------ SQL form
+# DuckDB statement of the validation counts of the default run date.
+VALIDATION_COUNTS_SQL = f"""
+SELECT 'raw.yellow_trips' AS source_table, count(*) AS input_rows, count(*) FILTER (WHERE r = '') AS clean_rows,
+  count(*) FILTER (WHERE r <> '') AS quarantined_rows, count(*) FILTER (WHERE r <> '') AS written_rows
+FROM (SELECT {TRIP_REASONS_SQL} AS r FROM stored_trips WHERE partition_date = DATE '2025-01-01')
+UNION ALL
+SELECT 'raw.weather', count(*), count(*) FILTER (WHERE r = ''), count(*) FILTER (WHERE r <> ''), count(*) FILTER (WHERE r <> '')
+FROM (SELECT {WEATHER_REASONS_SQL} AS r FROM weather_docs WHERE start_date = DATE '2025-01-01' AND end_date = DATE '2025-01-01')
+UNION ALL
+SELECT 'raw.taxi_zones', count(*), count(*) FILTER (WHERE r = ''), count(*) FILTER (WHERE r <> ''), count(*) FILTER (WHERE r <> '')
+FROM (SELECT {ZONE_REASONS_SQL} AS r FROM {LANDED_ZONES_SQL})
+"""

@@ -72,7 +72,8 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    """A day-partitioned table in its declared column order (Spark lists partition columns last)."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
 
 
 def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +89,7 @@ def read_raw_zones(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
+    return read_partitioned(spark, path, QUARANTINE_SCHEMA)
 
 
 def overwrite_partition(rows: DataFrame, table: str, **partition: object) -> None:

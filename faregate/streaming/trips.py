@@ -11,6 +11,7 @@ from faregate.functions.timecols import pickup_day
 from faregate.operators.quality import (
     FAILURES,
     REASON_SEPARATOR,
+    TRIP_REASONS_SQL,
     TRIP_RULES,
     TRIPS_TABLE,
     is_quarantined,
@@ -160,3 +161,17 @@ def hourly_zone_pickups(spark: SparkSession, partials_dir: str) -> DataFrame:
     """Current hourly pickups per zone: the sum of every committed batch's counts."""
     partials = spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir).parquet(partials_dir)
     return partials.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))
+
+
+# ------------------------------------------------------------------ SQL form
+# DuckDB statements of the final results the streaming trip jobs converge to.
+
+STREAM_QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT reason AS failure_reason, count(*) AS rows
+FROM (SELECT {TRIP_REASONS_SQL} AS reason FROM yellow_trips) WHERE reason <> '' GROUP BY ALL
+"""
+
+HOURLY_ZONE_PICKUPS_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, PULocationID, count(*) AS trips
+FROM yellow_trips WHERE PULocationID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL GROUP BY ALL
+"""

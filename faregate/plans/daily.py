@@ -143,6 +143,10 @@ def daily_run_partitions(spark: SparkSession, warehouse: Warehouse, run_date: da
 
 # ---------------------------------------------------------------- backfill
 
+# Days per backfill chunk: each chunk is loaded and validated by a fixed number
+# of Spark jobs, and progress is committed once per chunk.
+DEFAULT_CHUNK_DAYS = 31
+
 PROGRESS_SCHEMA = T.StructType(
     [T.StructField("day", T.DateType()), T.StructField("finished_at", T.TimestampType())]
 )
@@ -179,16 +183,24 @@ def replace_quarantine_days(
 
     Per-day failure counts are aggregated first (a small result, one row per
     day); the failing rows are then written by one dynamic partition
-    overwrite, and the days without failures are cleared.
+    overwrite. Days without failures that still hold rows from an earlier
+    run are cleared; days with nothing stored are left alone.
     """
     failing = tagged.where(is_quarantined())
     per_day = {r["partition_date"]: int(r["n"]) for r in failing.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stored = (
+        read_quarantine(spark, quarantine_path)
+        .where(F.col("ingestion_date").isin(days) & (F.col("source_table") == source_table))
+        .select("ingestion_date")
+        .distinct()
+        .collect()
+    )
+    stale = sorted({r["ingestion_date"] for r in stored} - set(per_day))
     if per_day:
         overwrite_partitions(quarantine_envelope(failing, source_table, clock), quarantine_path, QUARANTINE_PARTITIONS)
     empty = spark.createDataFrame([], QUARANTINE_SCHEMA)
-    for d in days:
-        if d not in per_day:
-            overwrite_partition(empty, quarantine_path, ingestion_date=d, source_table=source_table)
+    for d in stale:
+        overwrite_partition(empty, quarantine_path, ingestion_date=d, source_table=source_table)
     return per_day
 
 
@@ -228,7 +240,7 @@ def backfill(
     zones: DataFrame,
     first: date | str,
     last: date | str,
-    chunk_days: int = 7,
+    chunk_days: int = DEFAULT_CHUNK_DAYS,
     clock: datetime | None = None,
     stop_after_chunks: int | None = None,
 ) -> list[date]:

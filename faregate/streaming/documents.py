@@ -10,13 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from faregate.functions.timecols import parse_millis_ntz
 from faregate.operators.weather import flatten_weather_hourly
 from faregate.schemas import HOURLY_WEATHER_SCHEMA
+from faregate.session import shared_root
 
 # Permit events are kept in this many hash buckets; a micro-batch rewrites only
 # the buckets its events fall in.
 EVENT_BUCKETS = 64
 
 
-def document_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+# Landed document files taken per micro-batch.
+FILES_PER_BATCH = 3
+
+
+def document_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("basePath", path).parquet(path)
 
 
@@ -91,6 +96,7 @@ def stream_permit_events(spark: SparkSession, stream: DataFrame, target_dir: str
     checkpointed first, so the rewrite never reads the files it replaces; a
     replayed batch merges the same rows again and leaves the same table.
     """
+    shared_root(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = _batch_events(batch).withColumn("bucket", _bucket(F.col("event_id"))).cache()

@@ -27,12 +27,13 @@ from faregate.schemas import (
     floating_columns,
 )
 
-# Files taken per micro-batch; small batches keep each one quick to redo.
-FILES_PER_BATCH = 1
+# Files taken per micro-batch: bounded batches keep each one quick to redo
+# after a failure; size it to what the cluster processes in one trigger.
+FILES_PER_BATCH = 2
 
 
 def landed_trip_stream(spark: SparkSession, landing_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    """Landed monthly trip files as a stream, one file per micro-batch."""
+    """Landed monthly trip files as a stream, a bounded number of files per micro-batch."""
     return (
         spark.readStream.schema(schema or LANDED_TRIPS_SCHEMA)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)

@@ -32,6 +32,7 @@ from faregate.plans.warehouse import (
     read_raw_weather,
     read_raw_zones,
     run_clock,
+    spread_for_write,
 )
 from faregate.schemas import QUARANTINE_SCHEMA, RAW_TRIPS_SCHEMA, conform
 from faregate.session import new_work_dir
@@ -48,9 +49,8 @@ def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 def restore_raw_trips(stored: DataFrame, raw_path: str) -> None:
     """Write a snapshot of the raw trip table as the day-partitioned table, rows as they are."""
-    conform(stored, RAW_TRIPS_SCHEMA, nan_to_null=False).repartition("partition_date").write.mode("overwrite").partitionBy(
-        "partition_date"
-    ).parquet(raw_path)
+    rows = conform(stored, RAW_TRIPS_SCHEMA, nan_to_null=False)
+    spread_for_write(rows, ["partition_date"]).write.mode("overwrite").partitionBy("partition_date").parquet(raw_path)
 
 
 def _warehouse_with_snapshot(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:

@@ -101,11 +101,22 @@ def overwrite_partition(rows: DataFrame, table: str, **partition: object) -> Non
     rows.drop(*partition.keys()).write.mode("overwrite").parquet(partition_path(table, **partition))
 
 
+def spread_for_write(rows: DataFrame, partition_by: Iterable[str]) -> DataFrame:
+    """Group rows by partition value for writing, without one task per value.
+
+    The ``rebalance`` hint lets adaptive execution split a partition value
+    that is larger than the advisory partition size over several tasks (a
+    day holding a third of the data is written by many writers) and merge
+    small ones, so files stay near the advisory size at any scale.
+    """
+    return rows.hint("rebalance", *list(partition_by))
+
+
 def overwrite_partitions(rows: DataFrame, table: str, partition_by: Iterable[str]) -> None:
     """Replace only the partitions present in ``rows`` (dynamic partition overwrite)."""
     cols = list(partition_by)
     (
-        rows.repartition(*[F.col(c) for c in cols])
+        spread_for_write(rows, cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)

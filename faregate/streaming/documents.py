@@ -18,7 +18,7 @@ EVENT_BUCKETS = 64
 
 
 # Landed document files taken per micro-batch.
-FILES_PER_BATCH = 3
+FILES_PER_BATCH = 16
 
 
 def document_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregate.plans.warehouse import ensure_table
+from faregate.plans.warehouse import ensure_table, spread_for_write
 from faregate.schemas import LANDED_TRIPS_COLUMNS, LANDED_WEATHER_SCHEMA, PERMITS_SCHEMA, QUARANTINE_SCHEMA
 from faregate.session import new_work_dir
 from faregate.sources import landed
@@ -22,9 +22,8 @@ from faregate.streaming import documents, trips
 
 def land_trip_files(trip_rows: DataFrame, landing_dir: str) -> None:
     """Write landed trip rows as one folder per source file (``source_file=<name>``)."""
-    trip_rows.select(*LANDED_TRIPS_COLUMNS).repartition("source_file").write.mode("overwrite").partitionBy("source_file").parquet(
-        landing_dir
-    )
+    rows = trip_rows.select(*LANDED_TRIPS_COLUMNS)
+    spread_for_write(rows, ["source_file"]).write.mode("overwrite").partitionBy("source_file").parquet(landing_dir)
 
 
 LANDING_MONTH = "landing_month"
@@ -33,9 +32,9 @@ LANDING_MONTH = "landing_month"
 def land_by_month(rows: DataFrame, date_column: str, landing_dir: str) -> None:
     """Write landed documents as one folder per month of ``date_column`` (``landing_month=yyyy-MM``)."""
     month = F.substring(F.col(date_column).cast("string"), 1, 7)
-    rows.withColumn(LANDING_MONTH, month).repartition(LANDING_MONTH).write.mode("overwrite").partitionBy(LANDING_MONTH).parquet(
-        landing_dir
-    )
+    spread_for_write(rows.withColumn(LANDING_MONTH, month), [LANDING_MONTH]).write.mode("overwrite").partitionBy(
+        LANDING_MONTH
+    ).parquet(landing_dir)
 
 
 def _with_landing_month(schema: T.StructType) -> T.StructType:

@@ -29,7 +29,7 @@ from faregate.schemas import (
 
 # Files taken per micro-batch: bounded batches keep each one quick to redo
 # after a failure; size it to what the cluster processes in one trigger.
-FILES_PER_BATCH = 2
+FILES_PER_BATCH = 16
 
 
 def landed_trip_stream(spark: SparkSession, landing_dir: str, schema: T.StructType | None = None) -> DataFrame:

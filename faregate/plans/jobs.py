@@ -21,6 +21,7 @@ from faregate.operators.quality import (
     WEATHER_TABLE,
     ZONE_REASONS_SQL,
     ZONES_TABLE,
+    nan_sql,
 )
 from faregate.plans import daily, loads, validation
 from faregate.plans.warehouse import (
@@ -34,7 +35,7 @@ from faregate.plans.warehouse import (
     run_clock,
     spread_for_write,
 )
-from faregate.schemas import QUARANTINE_SCHEMA, RAW_TRIPS_SCHEMA, conform
+from faregate.schemas import QUARANTINE_SCHEMA, RAW_TRIPS_SCHEMA, TRIP_SOURCE_COLUMNS, conform
 from faregate.session import new_work_dir
 from faregate.sources import landed
 from faregate.sources.zones import LANDED_ZONES_SQL
@@ -208,3 +209,49 @@ UNION ALL
 SELECT 'raw.taxi_zones', count(*), count(*) FILTER (WHERE r = ''), count(*) FILTER (WHERE r <> ''), count(*) FILTER (WHERE r <> '')
 FROM (SELECT {ZONE_REASONS_SQL} AS r FROM {LANDED_ZONES_SQL})
 """
+
+# DuckDB statements of the clock-free columns the jobs leave for their default
+# parameters; the run clock itself cannot be stated in SQL.
+
+_SOURCE_COLUMNS_NAN_AS_NULL = ", ".join(
+    f"CASE WHEN {nan_sql(c)} THEN NULL ELSE {c} END AS {c}" if c in ("trip_distance", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
+    "cbd_congestion_fee") else c
+    for c in TRIP_SOURCE_COLUMNS
+)
+_INCOMING_SQL = f"""
+SELECT {_SOURCE_COLUMNS_NAN_AS_NULL}, CAST(tpep_pickup_datetime AS DATE) AS partition_date FROM yellow_trips
+WHERE source_file = 'yellow_tripdata_' || strftime(tpep_pickup_datetime, '%Y-%m') || '.parquet'
+"""
+
+# Raw rows for every day of a range after a load: skipped days keep their
+# stored rows, every other day holds its incoming rows.
+LOADED_RANGE_ROWS_SQL = f"""
+WITH inc AS ({_INCOMING_SQL}),
+ic AS (SELECT partition_date, count(*) AS n FROM inc GROUP BY 1),
+sc AS (SELECT partition_date, count(*) AS n FROM stored_trips GROUP BY 1),
+skip AS (SELECT sc.partition_date FROM sc JOIN ic USING (partition_date) WHERE sc.n = ic.n AND sc.n > 0)
+SELECT {", ".join(TRIP_SOURCE_COLUMNS)}, partition_date FROM stored_trips
+WHERE partition_date NOT BETWEEN DATE '{{first}}' AND DATE '{{last}}' OR partition_date IN (SELECT partition_date FROM skip)
+UNION ALL
+SELECT {", ".join(TRIP_SOURCE_COLUMNS)}, partition_date FROM inc
+WHERE partition_date BETWEEN DATE '{{first}}' AND DATE '{{last}}' AND partition_date NOT IN (SELECT partition_date FROM skip)
+"""
+
+# Failure reasons and quarantine days the trip validation leaves over those rows.
+VALIDATED_RANGE_TRIPS_SQL = f"""
+SELECT 'raw.yellow_trips' AS source_table, r AS failure_reason, partition_date AS ingestion_date
+FROM (SELECT {TRIP_REASONS_SQL} AS r, partition_date FROM ({LOADED_RANGE_ROWS_SQL}))
+WHERE r <> '' AND partition_date BETWEEN DATE '{{first}}' AND DATE '{{last}}'
+"""
+
+VALIDATED_WEATHER_SQL = f"""
+SELECT 'raw.weather' AS source_table, r AS failure_reason, start_date AS ingestion_date
+FROM (SELECT {WEATHER_REASONS_SQL} AS r, start_date FROM weather_docs
+      WHERE start_date = end_date AND start_date BETWEEN DATE '{{first}}' AND DATE '{{last}}')
+WHERE r <> ''
+"""
+
+VALIDATED_ZONES_SQL = f"""
+SELECT 'raw.taxi_zones' AS source_table, r AS failure_reason FROM (SELECT {ZONE_REASONS_SQL} AS r FROM {LANDED_ZONES_SQL}) WHERE r <> ''
+"""

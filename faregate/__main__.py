@@ -37,6 +37,8 @@ REPORTS = {
     "quarantine_reason_counts": quality_reports.run_quarantine_reason_counts,
     "rule_failure_counts": quality_reports.run_rule_failure_counts,
     "quarantine_restore_trips": quality_reports.run_quarantine_restore_trips,
+    "quarantine_rate_by_zone": quality_reports.run_quarantine_rate_by_zone,
+    "weather_quarantine_reason_counts": quality_reports.run_weather_quarantine_reason_counts,
     "partition_load_history": raw_history.run_partition_load_history,
     "profile_columns": exploration.run_profile_columns,
     "null_profile_by_month": exploration.run_null_profile_by_month,

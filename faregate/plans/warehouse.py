@@ -98,7 +98,9 @@ def overwrite_partition(rows: DataFrame, table: str, **partition: object) -> Non
     The partition columns are part of the folder name, so they are dropped
     from the data files.
     """
-    rows.drop(*partition.keys()).write.mode("overwrite").parquet(partition_path(table, **partition))
+    # Rebalanced so the partition gets files near the advisory size rather than
+    # one small file per input task.
+    rows.drop(*partition.keys()).hint("rebalance").write.mode("overwrite").parquet(partition_path(table, **partition))
 
 
 def spread_for_write(rows: DataFrame, partition_by: Iterable[str]) -> DataFrame:
@@ -156,7 +158,7 @@ def observed_write(tagged: DataFrame, failed: F.Column, write) -> WriteCounts:
 
 def append_quarantine(envelope: DataFrame, quarantine_path: str) -> None:
     """Append quarantine rows, partitioned by ingestion date and source table."""
-    envelope.write.mode("append").partitionBy(*QUARANTINE_PARTITIONS).parquet(quarantine_path)
+    spread_for_write(envelope, QUARANTINE_PARTITIONS).write.mode("append").partitionBy(*QUARANTINE_PARTITIONS).parquet(quarantine_path)
 
 
 def replace_quarantine_partition(envelope: DataFrame, quarantine_path: str, day: date, source_table: str) -> None:

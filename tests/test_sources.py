@@ -8,9 +8,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from faregate.plans.landing import export_table
 from faregate.schemas import TRIP_SOURCE_SCHEMA, conform
 from faregate.sources.documents import permits_in_window, read_permits_json, read_poi_json, read_weather_json
-from faregate.sources.trips import month_range, read_month_files
+from faregate.sources.trips import month_range, read_month_files, read_month_range, read_trips_month
 from faregate.sources.zones import read_zone_csv
 
 
@@ -113,3 +114,31 @@ def test_conform_matches_names_without_case_and_fails_bad_casts(spark):
     bad = spark.createDataFrame([("seven",)], "VendorID string")
     with pytest.raises(Exception, match="CAST|cast|NumberFormat|CAST_INVALID_INPUT"):
         conform(bad, TRIP_SOURCE_SCHEMA).collect()
+
+
+def test_month_range_skips_and_reports_absent_files(spark, tmp_path):
+    base = {name: None for name in TRIP_SOURCE_SCHEMA.fieldNames()}
+    for month, n in (("2024-01", 2), ("2024-03", 1)):
+        rows = [dict(base, VendorID=i, tpep_pickup_datetime=dt.datetime(2024, int(month[5:]), 3)) for i in range(n)]
+        spark.createDataFrame(rows, TRIP_SOURCE_SCHEMA).write.parquet(str(tmp_path / f"yellow_tripdata_{month}.parquet"))
+    df, absent = read_month_range(spark, str(tmp_path), "2023-12", "2024-03")
+    assert absent == ["2023-12", "2024-02"]
+    assert sorted(r["source_file"] for r in df.collect()) == [
+        "yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-03.parquet"
+    ]
+    assert read_month_range(spark, str(tmp_path), "2024-04", "2024-01") == (None, [])
+    assert read_trips_month(spark, str(tmp_path), "2024-03-31").count() == 1
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
+def test_export_table_round_trip(spark, tmp_path, fmt):
+    df = spark.createDataFrame([(1, "a", [1.0, 2.0]), (2, None, None)], "id bigint, name string, xs array<double>")
+    export_table(df, str(tmp_path / "out"), fmt)
+    if fmt == "csv":
+        back = spark.read.option("header", True).schema("id bigint, name string, xs string").csv(str(tmp_path / "out"))
+        assert sorted((r["id"], r["xs"]) for r in back.collect()) == [(1, "[1.0,2.0]"), (2, None)]
+    else:
+        back = spark.read.schema(df.schema).format(fmt).load(str(tmp_path / "out"))
+        assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    with pytest.raises(ValueError):
+        export_table(None, str(tmp_path / "none"), fmt)

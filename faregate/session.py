@@ -7,6 +7,7 @@ from the session and never invent a machine-local folder on a cluster.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,16 @@ def local_session(app_name: str = "faregate", cores: int = 8, shuffle_partitions
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing to a folder that only one
-    machine sees would lose data when executors move.
+    Raises when a cluster session names none: writing to a folder that only
+    one machine sees would lose data when executors move. A local session
+    without one gets a fresh folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so its own folder is shared.
+        root = tempfile.mkdtemp(prefix="faregate-checkpoints-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"

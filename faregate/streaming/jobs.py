@@ -37,7 +37,8 @@ def land_by_month(rows: DataFrame, date_column: str, landing_dir: str) -> None:
     ).parquet(landing_dir)
 
 
-def _with_landing_month(schema: T.StructType) -> T.StructType:
+def with_landing_month(schema: T.StructType) -> T.StructType:
+    """A landed document schema plus the month folder it was landed under."""
     return T.StructType(schema.fields + [T.StructField(LANDING_MONTH, T.StringType())])
 
 
@@ -78,7 +79,7 @@ def run_stream_hourly_zone_pickups(spark: SparkSession, tables_dir: str) -> Data
 def run_stream_weather_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_weather_flatten")
     land_by_month(landed.weather_docs(spark, tables_dir), "start_date", f"{work}/landing")
-    stream = documents.document_stream(spark, f"{work}/landing", _with_landing_month(LANDED_WEATHER_SCHEMA))
+    stream = documents.document_stream(spark, f"{work}/landing", with_landing_month(LANDED_WEATHER_SCHEMA))
     _await([documents.stream_weather_flatten(stream, f"{work}/hourly", f"{work}/_checkpoints")])
     return documents.read_stream_hourly(spark, f"{work}/hourly")
 
@@ -86,13 +87,14 @@ def run_stream_weather_flatten(spark: SparkSession, tables_dir: str) -> DataFram
 def run_stream_permit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_permit_events")
     land_by_month(landed.permits(spark, tables_dir), "start_date", f"{work}/landing")
-    stream = documents.document_stream(spark, f"{work}/landing", _with_landing_month(PERMITS_SCHEMA))
+    stream = documents.document_stream(spark, f"{work}/landing", with_landing_month(PERMITS_SCHEMA))
     ensure_table(spark, f"{work}/events", documents.EVENT_SCHEMA, ["bucket"])
     _await([documents.stream_permit_events(spark, stream, f"{work}/events", f"{work}/_checkpoints")])
     return documents.read_permit_events(spark, f"{work}/events")
 
 
 __all__ = [
+    "LANDING_MONTH",
     "land_by_month",
     "land_trip_files",
     "run_stream_hourly_zone_pickups",
@@ -100,4 +102,5 @@ __all__ = [
     "run_stream_quarantine_reason_counts",
     "run_stream_validate_trips",
     "run_stream_weather_flatten",
+    "with_landing_month",
 ]

@@ -35,6 +35,15 @@ def pickup_day(ts: Column) -> Column:
     return F.to_date(ts)
 
 
+def hour_floor(ts: Column) -> Column:
+    """The wall-clock hour of a TIMESTAMP_NTZ value, as TIMESTAMP_NTZ.
+
+    Built from the value's own fields: ``date_trunc`` would pass through the
+    session time zone and move hours that fall in a daylight-saving gap.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def whole_seconds(ts: Column) -> Column:
     """Seconds since the epoch with the fraction cut off, read without zone conversion."""
     return F.unix_timestamp(ts)

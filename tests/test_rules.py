@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from faregate.functions.timecols import hour_floor
 from faregate.operators.quality import (
     FAILURES,
     TRIP_RULES,
@@ -200,3 +201,13 @@ def test_tagging_plan_has_no_python_and_no_shuffle(spark):
 
 def test_zone_schema_has_load_column():
     assert RAW_ZONES_SCHEMA.fieldNames()[-1] == "ingestion_date"
+
+
+def test_hour_floor_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on the spring-forward day does not exist in that zone, but is a valid wall-clock value here.
+        row = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:00' AS t").select(hour_floor(F.col("t")).alias("h")).first()
+        assert row["h"] == dt.datetime(2025, 3, 9, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

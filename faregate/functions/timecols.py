@@ -49,9 +49,20 @@ def whole_seconds(ts: Column) -> Column:
     return F.unix_timestamp(ts)
 
 
+def micro_of_second(ts: Column) -> Column:
+    """The microseconds within the second of a wall-clock value."""
+    return (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long") % 1_000_000
+
+
 def duration_micros(start: Column, end: Column) -> Column:
-    """Exact microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Exact microseconds from ``start`` to ``end``, free of the session time zone.
+
+    ``timestamp_diff`` on TIMESTAMP_NTZ passes through the session zone and
+    counts a daylight-saving change; whole epoch seconds of wall-clock values
+    plus the microsecond fields do not.
+    """
+    seconds = whole_seconds(end) - whole_seconds(start)
+    return seconds * 1_000_000 + (micro_of_second(end) - micro_of_second(start))
 
 
 def duration_minutes(start: Column, end: Column) -> Column:
@@ -60,8 +71,8 @@ def duration_minutes(start: Column, end: Column) -> Column:
 
 
 def month_text(ts: Column) -> Column:
-    """``yyyy-MM`` of a wall-clock timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    """``yyyy-MM`` of a wall-clock timestamp, from its own fields (no session zone)."""
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
 
 
 def as_date(day: date | str) -> date:

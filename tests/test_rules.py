@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from faregate.functions.timecols import hour_floor
+from faregate.functions.timecols import duration_minutes, hour_floor, month_text
 from faregate.operators.quality import (
     FAILURES,
     TRIP_RULES,
@@ -211,3 +211,17 @@ def test_hour_floor_ignores_session_zone(spark):
         assert row["h"] == dt.datetime(2025, 3, 9, 2, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_durations_and_months_ignore_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "SELECT timestamp_ntz'2025-03-09 01:30:59.75' AS s, timestamp_ntz'2025-03-09 02:30:00.250001' AS e, "
+            "timestamp_ntz'2025-11-02 01:59:00' AS m"
+        )
+        row = df.select(duration_minutes(F.col("s"), F.col("e")).alias("d"), month_text(F.col("m")).alias("mon")).first()
+        assert row["d"] == pytest.approx(3540.500001 / 60, abs=1e-12)
+        assert row["mon"] == "2025-11"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +62,22 @@ def partition_path(table: str, **values: object) -> str:
     return f"{table}/{parts}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists; resolving a read lists the path without running a job."""
+    try:
+        # A given schema skips inference, so an empty table folder counts as existing.
+        spark.read.schema("__probe INT").parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Iterable[str] = ()) -> None:
     """Create an empty table folder when none exists, so reads never fail on a missing path."""
+    if table_exists(spark, path):
+        return
     empty = spark.createDataFrame([], schema)
     writer = empty.write.mode("append")
     cols = list(partition_by)

@@ -18,6 +18,7 @@ from faregate.operators.quality import (
     payload_column,
     tag_failures,
 )
+from faregate.plans.warehouse import table_exists
 from faregate.schemas import (
     LANDED_TRIPS_COLUMNS,
     LANDED_TRIPS_SCHEMA,
@@ -158,10 +159,55 @@ def stream_hourly_zone_pickups(stream: DataFrame, partials_dir: str, checkpoint_
     )
 
 
-def hourly_zone_pickups(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """Current hourly pickups per zone: the sum of every committed batch's counts."""
-    partials = spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir).parquet(partials_dir)
-    return partials.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("PULocationID", T.LongType()),
+        T.StructField("trips", T.LongType()),
+        T.StructField("upto_batch", T.LongType()),
+    ]
+)
+
+
+def _partials(spark: SparkSession, partials_dir: str) -> DataFrame:
+    return spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir).parquet(partials_dir)
+
+
+def _latest_snapshot(spark: SparkSession, snapshots_dir: str | None) -> tuple[DataFrame | None, int]:
+    if snapshots_dir is None or not table_exists(spark, snapshots_dir):
+        return None, -1
+    snaps = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", snapshots_dir).parquet(snapshots_dir)
+    latest = snaps.agg(F.max("upto_batch")).first()[0]
+    if latest is None:
+        return None, -1
+    return snaps.where(F.col("upto_batch") == F.lit(latest)).drop("upto_batch"), int(latest)
+
+
+def hourly_zone_pickups(spark: SparkSession, partials_dir: str, snapshots_dir: str | None = None) -> DataFrame:
+    """Current hourly pickups per zone: the latest snapshot plus every newer batch's counts."""
+    base, upto = _latest_snapshot(spark, snapshots_dir)
+    newer = _partials(spark, partials_dir).where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    counts = newer if base is None else base.unionByName(newer)
+    return counts.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))
+
+
+def compact_hourly_partials(spark: SparkSession, partials_dir: str, snapshots_dir: str) -> int:
+    """Fold every committed batch into a new snapshot; returns the last batch folded in.
+
+    Readers use the latest snapshot plus the batches after it, so the
+    per-batch counts already folded in are pruned by partition and never
+    read again; nothing is deleted. A replayed batch rewrites identical counts,
+    so a compaction running beside the stream stays consistent.
+    """
+    upto = _partials(spark, partials_dir).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    base, done = _latest_snapshot(spark, snapshots_dir)
+    folded = _partials(spark, partials_dir).where((F.col("batch_id") > F.lit(done)) & (F.col("batch_id") <= F.lit(upto)))
+    counts = folded.drop("batch_id") if base is None else base.unionByName(folded.drop("batch_id"))
+    snapshot = counts.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))
+    snapshot.hint("rebalance").write.mode("overwrite").parquet(f"{snapshots_dir}/upto_batch={upto}")
+    return int(upto)
 
 
 # ------------------------------------------------------------------ SQL form

@@ -27,13 +27,11 @@ from faregate.operators.quality import (
     tagged_zones,
 )
 from faregate.plans.warehouse import (
-    QUARANTINE_PARTITIONS,
     append_quarantine,
     observed_write,
     replace_quarantine_partition,
     run_clock,
 )
-from faregate.schemas import QUARANTINE_SCHEMA
 from faregate.sources.trips import scan_since_partition
 
 log = logging.getLogger(__name__)
@@ -97,12 +95,7 @@ def validate_zones(spark: SparkSession, raw: DataFrame, quarantine_path: str, cl
 
 
 __all__ = [
-    "QUARANTINE_PARTITIONS",
-    "QUARANTINE_SCHEMA",
     "ValidationReport",
-    "tagged_trips",
-    "tagged_weather",
-    "tagged_zones",
     "validate_trips_day",
     "validate_trips_since",
     "validate_weather_day",

@@ -100,7 +100,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--first", required=True)
     b.add_argument("--last", required=True)
     b.add_argument("--chunk-days", type=int, default=daily.DEFAULT_CHUNK_DAYS)
-    r = sub.add_parser("report", help="compute one report and write it")
+    r = sub.add_parser("report", help="compute one report and write it to a new folder")
     r.add_argument("--tables", required=True)
     r.add_argument("--name", required=True, choices=sorted(REPORTS))
     r.add_argument("--out", required=True)
@@ -109,7 +109,7 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     spark = _session()
     if args.command == "report":
-        REPORTS[args.name](spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+        REPORTS[args.name](spark, args.tables).write.mode("errorifexists").format(args.format).save(args.out)
         return
     wh = Warehouse(args.warehouse)
     sources = (

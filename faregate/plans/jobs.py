@@ -49,9 +49,9 @@ def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def restore_raw_trips(stored: DataFrame, raw_path: str) -> None:
-    """Write a snapshot of the raw trip table as the day-partitioned table, rows as they are."""
+    """Write a snapshot of the raw trip table as a new day-partitioned table, rows as they are."""
     rows = conform(stored, RAW_TRIPS_SCHEMA, nan_to_null=False)
-    spread_for_write(rows, ["partition_date"]).write.mode("overwrite").partitionBy("partition_date").parquet(raw_path)
+    spread_for_write(rows, ["partition_date"]).write.mode("errorifexists").partitionBy("partition_date").parquet(raw_path)
 
 
 def _warehouse_with_snapshot(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:

@@ -23,7 +23,7 @@ from faregate.streaming import documents, trips
 def land_trip_files(trip_rows: DataFrame, landing_dir: str) -> None:
     """Write landed trip rows as one folder per source file (``source_file=<name>``)."""
     rows = trip_rows.select(*LANDED_TRIPS_COLUMNS)
-    spread_for_write(rows, ["source_file"]).write.mode("overwrite").partitionBy("source_file").parquet(landing_dir)
+    spread_for_write(rows, ["source_file"]).write.mode("errorifexists").partitionBy("source_file").parquet(landing_dir)
 
 
 LANDING_MONTH = "landing_month"
@@ -32,7 +32,7 @@ LANDING_MONTH = "landing_month"
 def land_by_month(rows: DataFrame, date_column: str, landing_dir: str) -> None:
     """Write landed documents as one folder per month of ``date_column`` (``landing_month=yyyy-MM``)."""
     month = F.substring(F.col(date_column).cast("string"), 1, 7)
-    spread_for_write(rows.withColumn(LANDING_MONTH, month), [LANDING_MONTH]).write.mode("overwrite").partitionBy(
+    spread_for_write(rows.withColumn(LANDING_MONTH, month), [LANDING_MONTH]).write.mode("errorifexists").partitionBy(
         LANDING_MONTH
     ).parquet(landing_dir)
 

@@ -65,7 +65,7 @@ def run_stream_quarantine_reason_counts(spark: SparkSession, tables_dir: str) ->
     stream = _landed_stream(spark, tables_dir, work)
     ensure_table(spark, f"{work}/counts", trips.REASON_COUNT_SCHEMA)
     _await([trips.stream_quarantine_reason_counts(stream, f"{work}/counts", f"{work}/_checkpoints")])
-    return spark.read.schema(trips.REASON_COUNT_SCHEMA).parquet(f"{work}/counts")
+    return trips.running_reason_counts(spark, f"{work}/counts")
 
 
 def run_stream_hourly_zone_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:

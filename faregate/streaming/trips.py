@@ -98,14 +98,16 @@ def read_stream_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFram
 
 
 REASON_COUNT_SCHEMA = T.StructType([T.StructField("failure_reason", T.StringType()), T.StructField("rows", T.LongType())])
+_REASON_RESULT_SCHEMA = T.StructType(REASON_COUNT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def stream_quarantine_reason_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Running count of failing rows per combined reason, kept in the checkpoint's state store.
 
-    The complete result (one row per reason combination, a small set) is
-    rewritten after every micro-batch, so a replayed batch leaves the same
-    table.
+    After every micro-batch the complete result (one row per reason
+    combination, a small set) is written to that batch's own folder
+    (``batch_id=N``); a replayed batch rewrites only its folder, and
+    :func:`running_reason_counts` reads the latest one.
     """
     failing = _tagged(stream).where(is_quarantined())
     counts = failing.groupBy(F.concat_ws(REASON_SEPARATOR, F.col(FAILURES)).alias("failure_reason")).agg(
@@ -113,7 +115,7 @@ def stream_quarantine_reason_counts(stream: DataFrame, out_dir: str, checkpoint_
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_dir)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -124,6 +126,13 @@ def stream_quarantine_reason_counts(stream: DataFrame, out_dir: str, checkpoint_
     )
 
 
+def running_reason_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest complete reason counts written by :func:`stream_quarantine_reason_counts`."""
+    results = spark.read.schema(_REASON_RESULT_SCHEMA).option("basePath", out_dir).parquet(out_dir)
+    latest = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == F.lit(latest if latest is not None else -1)).drop("batch_id")
+
+
 PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),

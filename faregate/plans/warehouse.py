@@ -63,7 +63,7 @@ def partition_path(table: str, **values: object) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists; resolving a read lists the path without running a job."""
+    """Whether a folder exists; resolving a read lists it, so use it on small folders only."""
     try:
         # A given schema skips inference, so an empty table folder counts as existing.
         spark.read.schema("__probe INT").parquet(path)
@@ -75,9 +75,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Iterable[str] = ()) -> None:
-    """Create an empty table folder when none exists, so reads never fail on a missing path."""
-    if table_exists(spark, path):
-        return
+    """Create an empty table folder when none exists, so reads never fail on a missing path.
+
+    An empty append adds no rows and, unlike resolving a read, never lists the
+    files of a large existing table.
+    """
     empty = spark.createDataFrame([], schema)
     writer = empty.write.mode("append")
     cols = list(partition_by)

@@ -187,15 +187,16 @@ def replace_quarantine_days(
     run are cleared; days with nothing stored are left alone.
     """
     failing = tagged.where(is_quarantined())
-    per_day = {r["partition_date"]: int(r["n"]) for r in failing.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     stored = (
         read_quarantine(spark, quarantine_path)
         .where(F.col("ingestion_date").isin(days) & (F.col("source_table") == source_table))
-        .select("ingestion_date")
-        .distinct()
-        .collect()
+        .select(F.col("ingestion_date").alias("day"), F.lit("stored").alias("side"))
     )
-    stale = sorted({r["ingestion_date"] for r in stored} - set(per_day))
+    new = failing.select(F.col("partition_date").alias("day"), F.lit("new").alias("side"))
+    # One grouped pass gives both the new failures per day and the days that hold older rows.
+    counts = stored.unionByName(new).groupBy("day", "side").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_day = {r["day"]: int(r["n"]) for r in counts if r["side"] == "new"}
+    stale = sorted({r["day"] for r in counts if r["side"] == "stored"} - set(per_day))
     if per_day:
         overwrite_partitions(quarantine_envelope(failing, source_table, clock), quarantine_path, QUARANTINE_PARTITIONS)
     empty = spark.createDataFrame([], QUARANTINE_SCHEMA)

@@ -12,7 +12,7 @@ from faregate.llm.words import slices
 
 
 def map_texts(
-    documents: DataFrame, schema: str, fields: pa.Schema, make: Callable[[pa.Array], Mapping[str, Sequence]], size: int = 1 << 21
+    documents: DataFrame, schema: str, fields: pa.Schema, make: Callable[[pa.Array], Mapping[str, Sequence]], size: int = 1 << 20
 ) -> DataFrame:
     """Apply ``make`` to the texts of every document, a few MB at a time, and keep their doc_id.
 

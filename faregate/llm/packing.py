@@ -35,8 +35,8 @@ END_ID = 2
 WINDOW = 4096
 SMALLEST_WINDOW = 256
 STEP_TOKENS = 1 << 18
-# Tokens that a task gathers before it packs them: 16 MB of ids.
-BLOCK_TOKENS = 1 << 22
+# Tokens that a task gathers before it packs them: 8 MB of ids.
+BLOCK_TOKENS = 1 << 21
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -159,7 +159,7 @@ def pack_documents(
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields)
 
         for batch in batches:
-            for part in slices(batch, "text", 1 << 22):
+            for part in slices(batch, "text", 1 << 21):
                 ids, counts = tokenizer.encode(part.column("text"))
                 ends = np.cumsum(counts)
                 for doc_id, n, end in zip(part.column("doc_id").to_pylist(), counts.tolist(), ends.tolist(), strict=True):

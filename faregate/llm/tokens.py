@@ -12,7 +12,7 @@ import pyarrow as pa
 from faregate.llm.words import words_of
 
 # Words that a worker remembers before it starts afresh; about 100 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

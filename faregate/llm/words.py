@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,7 +53,7 @@ _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = n + n // 8
         made = []
         for base in (_BASE, _INVERSE):
             x = np.full(size, base, np.uint64)
@@ -113,7 +114,7 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(table: pa.Table | pa.RecordBatch, column: str, most_bytes: int = 1 << 21):
+def slices(table: pa.Table | pa.RecordBatch, column: str, most_bytes: int = 1 << 20):
     """Cut a batch into runs of rows with about that many bytes of text each, so that arrays per byte stay small."""
     lengths = np.diff(text_bytes(table.column(column))[1])
     group = np.cumsum(lengths) // most_bytes
@@ -121,3 +122,11 @@ def slices(table: pa.Table | pa.RecordBatch, column: str, most_bytes: int = 1 <<
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield table.slice(a, b - a)
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system: Python workers live on between tasks, beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

@@ -91,7 +91,7 @@ def resolve_task(task: str | None) -> str | None:
     if task is None:
         return None
     if task not in TASKS:
-        raise ValueError(f"Unknown task_name: {task}")
+        raise ValueError(f"no task is called {task!r}; choose from {sorted(TASKS)}")
     return TASKS[task]
 
 

@@ -181,7 +181,8 @@ def conform(df: DataFrame, schema: T.StructType, nan_to_null: bool = True) -> Da
     typed NULL; columns the schema does not declare are dropped. Casts are
     strict, so a value that cannot be represented in its declared type fails
     the job instead of turning silently into NULL. With ``nan_to_null`` a NaN in
-    a floating column becomes NULL.
+    a floating column becomes NULL, whatever the declared type. A floating value
+    under an integer column must be whole, or the job fails.
     """
     by_lower = {}
     for name in df.columns:
@@ -193,9 +194,15 @@ def conform(df: DataFrame, schema: T.StructType, nan_to_null: bool = True) -> Da
             value = F.lit(None).cast(field.dataType)
         else:
             value = F.col(f"`{source}`")
+            floating = _is_floating(df.schema[source].dataType)
+            if nan_to_null and floating:
+                value = nan_as_null(value)
+            if floating and isinstance(field.dataType, T.IntegralType):
+                lost = F.concat(F.lit(f"{field.name} is not a whole number: "), value.cast("string"))
+                value = F.when(value == F.floor(value), value).when(value.isNotNull(), F.raise_error(lost).cast("double"))
             if df.schema[source].dataType != field.dataType:
                 value = value.cast(field.dataType)
-            if nan_to_null and _is_floating(field.dataType):
+            if nan_to_null and not floating and _is_floating(field.dataType):
                 value = nan_as_null(value)
         columns.append(value.alias(field.name))
     return df.select(*columns)

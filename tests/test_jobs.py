@@ -141,7 +141,7 @@ def test_daily_run_quarantines_and_reruns_the_same(spark, tables, tmp_path):
     assert d1.validations["weather"].quarantined_rows == 1
     assert read_quarantine(spark, wh.quarantine).where(F.col("source_table") == WEATHER_TABLE).count() == 1
     assert read_raw_zones(spark, wh.raw_zones).where(F.col("LocationID") == 20).first()["Borough"] is None
-    with pytest.raises(ValueError, match="Unknown task_name"):
+    with pytest.raises(ValueError, match="no task is called"):
         daily.daily_run(spark, wh, *args, D1, task="validate_everything")
 
 

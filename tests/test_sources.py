@@ -7,6 +7,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregate.plans.landing import export_table
 from faregate.schemas import TRIP_SOURCE_SCHEMA, conform
@@ -19,18 +20,18 @@ def test_zone_csv_tokens(spark, tmp_path):
     # Made-up lookup rows in the quoted CSV layout, with Windows line ends.
     text = (
         '"LocationID","Borough","Zone","service_zone"\r\n'
-        '1,"EWR","Newark Airport","EWR"\r\n'
-        '264,"Unknown","N/A","N/A"\r\n'
-        '265,"N/A","Outside of NYC","N/A"\r\n'
+        '31,"Harbour","Ferry Pier","Quays"\r\n'
+        '32,"Uplands","N/A","N/A"\r\n'
+        '33,"N/A","Old Mill","N/A"\r\n'
         '7,"Queens","","Boro Zone"\r\n'
         '8," ","Trailing ","NULL"\r\n'
     )
     path = tmp_path / "zones.csv"
     path.write_text(text, encoding="utf-8")
     got = {r["LocationID"]: tuple(r)[1:] for r in read_zone_csv(spark, str(path)).collect()}
-    assert got[1] == ("EWR", "Newark Airport", "EWR")
-    assert got[264] == ("Unknown", None, None)
-    assert got[265] == (None, "Outside of NYC", None)
+    assert got[31] == ("Harbour", "Ferry Pier", "Quays")
+    assert got[32] == ("Uplands", None, None)
+    assert got[33] == (None, "Old Mill", None)
     assert got[7] == ("Queens", None, "Boro Zone")
     assert got[8] == (" ", "Trailing ", None)
 
@@ -142,3 +143,11 @@ def test_export_table_round_trip(spark, tmp_path, fmt):
         assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     with pytest.raises(ValueError):
         export_table(None, str(tmp_path / "none"), fmt)
+
+
+def test_floating_values_under_an_integer_column(spark):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    whole = spark.createDataFrame([(2.0,), (float("nan"),), (None,)], "n double")
+    assert [r["n"] for r in conform(whole, schema).collect()] == [2, None, None]
+    with pytest.raises(Exception, match="not a whole number"):
+        conform(spark.createDataFrame([(1.5,)], "n double"), schema).collect()

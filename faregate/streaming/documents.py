@@ -10,12 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faregate.functions.timecols import parse_millis_ntz
 from faregate.operators.weather import flatten_weather_hourly
 from faregate.schemas import HOURLY_WEATHER_SCHEMA
-from faregate.session import shared_root
-
-# Permit events are kept in this many hash buckets; a micro-batch rewrites only
-# the buckets its events fall in.
-EVENT_BUCKETS = 64
-
+from faregate.streaming.snapshots import latest_snapshot
 
 # Landed document files taken per micro-batch.
 FILES_PER_BATCH = 16
@@ -50,14 +45,12 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("start_ts", T.TimestampNTZType()),
         T.StructField("end_ts", T.TimestampNTZType()),
         T.StructField("locations", T.ArrayType(T.StringType())),
-        T.StructField("location_count", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def _bucket(event_id) -> F.Column:
-    return F.pmod(F.xxhash64(event_id), F.lit(EVENT_BUCKETS)).cast("int")
+EVENT_SNAPSHOT_SCHEMA = T.StructType(EVENT_SCHEMA.fields[:-1] + [T.StructField("upto_batch", T.LongType())])
 
 
 def _batch_events(batch: DataFrame) -> DataFrame:
@@ -73,43 +66,29 @@ def _batch_events(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_events(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Fold incoming event rows into existing ones: attributes by maximum, locations by set union."""
-    both = existing.select(*[c for c in incoming.columns]).unionByName(incoming)
-    merged = both.groupBy("event_id").agg(
-        F.max("event_name").alias("event_name"),
-        F.max("event_type").alias("event_type"),
-        F.max("event_agency").alias("event_agency"),
-        F.max("event_borough").alias("event_borough"),
-        F.max("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
+def merge_events(events: DataFrame) -> DataFrame:
+    """One row per event: attributes by maximum, locations by set union.
+
+    Merging a row twice changes nothing, so overlapping extracts and replayed
+    batches leave the same events.
+    """
+    return events.groupBy("event_id").agg(
+        *[F.max(c).alias(c) for c in ("event_name", "event_type", "event_agency", "event_borough", "start_ts", "end_ts")],
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("locations")))).alias("locations"),
     )
-    return merged.withColumns({"location_count": F.size("locations").cast("bigint"), "bucket": _bucket(F.col("event_id"))})
 
 
-def stream_permit_events(spark: SparkSession, stream: DataFrame, target_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Upsert each micro-batch of permit rows into the one-row-per-event table.
+def stream_permit_events(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Upsert each micro-batch of permit rows into the permit-event table.
 
-    Only the hash buckets touched by the batch are read, merged and
-    rewritten (dynamic partition overwrite). The merged rows are
-    checkpointed first, so the rewrite never reads the files it replaces; a
-    replayed batch merges the same rows again and leaves the same table.
+    A batch writes its events to its own ``batch_id`` partition and touches
+    no other, so a stop in the middle of a write loses nothing: the replayed
+    batch replaces its partition. :func:`read_permit_events` merges the
+    batches into one row per event, :func:`compact_permit_events` folds them.
     """
-    shared_root(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = _batch_events(batch).withColumn("bucket", _bucket(F.col("event_id"))).cache()
-        buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not buckets:
-            incoming.unpersist()
-            return
-        existing = (
-            spark.read.schema(EVENT_SCHEMA).option("basePath", target_dir).parquet(target_dir).where(F.col("bucket").isin(buckets))
-        )
-        merged = merge_events(existing.drop("location_count"), incoming).checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target_dir)
-        incoming.unpersist()
+        _batch_events(batch).write.mode("overwrite").parquet(f"{target_dir}/batch_id={batch_id}")
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -119,5 +98,26 @@ def stream_permit_events(spark: SparkSession, stream: DataFrame, target_dir: str
     )
 
 
-def read_permit_events(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).option("basePath", target_dir).parquet(target_dir).drop("bucket")
+def _current_events(spark: SparkSession, target_dir: str, snapshots_dir: str | None) -> DataFrame:
+    base, upto = latest_snapshot(spark, snapshots_dir, EVENT_SNAPSHOT_SCHEMA)
+    batches = spark.read.schema(EVENT_SCHEMA).option("basePath", target_dir).parquet(target_dir)
+    newer = batches.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    return merge_events(newer if base is None else base.unionByName(newer))
+
+
+def read_permit_events(spark: SparkSession, target_dir: str, snapshots_dir: str | None = None) -> DataFrame:
+    """The permit events seen so far, one row each: the latest snapshot and every newer batch."""
+    return _current_events(spark, target_dir, snapshots_dir).withColumn("location_count", F.size("locations").cast("bigint"))
+
+
+def compact_permit_events(spark: SparkSession, target_dir: str, snapshots_dir: str) -> int:
+    """Fold all batches into a new snapshot; returns the last batch folded in, -1 without any.
+
+    Run it between runs of the stream, so that no half-written batch is folded.
+    """
+    batches = spark.read.schema(EVENT_SCHEMA).option("basePath", target_dir).parquet(target_dir)
+    upto = batches.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    _current_events(spark, target_dir, snapshots_dir).write.mode("overwrite").parquet(f"{snapshots_dir}/upto_batch={upto}")
+    return upto

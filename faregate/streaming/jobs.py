@@ -88,8 +88,8 @@ def run_stream_permit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_permit_events")
     land_by_month(landed.permits(spark, tables_dir), "start_date", f"{work}/landing")
     stream = documents.document_stream(spark, f"{work}/landing", with_landing_month(PERMITS_SCHEMA))
-    ensure_table(spark, f"{work}/events", documents.EVENT_SCHEMA, ["bucket"])
-    _await([documents.stream_permit_events(spark, stream, f"{work}/events", f"{work}/_checkpoints")])
+    ensure_table(spark, f"{work}/events", documents.EVENT_SCHEMA, ["batch_id"])
+    _await([documents.stream_permit_events(stream, f"{work}/events", f"{work}/_checkpoints")])
     return documents.read_permit_events(spark, f"{work}/events")
 
 

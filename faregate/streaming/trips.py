@@ -18,7 +18,6 @@ from faregate.operators.quality import (
     payload_column,
     tag_failures,
 )
-from faregate.plans.warehouse import table_exists
 from faregate.schemas import (
     LANDED_TRIPS_COLUMNS,
     LANDED_TRIPS_SCHEMA,
@@ -27,6 +26,7 @@ from faregate.schemas import (
     conform,
     floating_columns,
 )
+from faregate.streaming.snapshots import latest_snapshot
 
 # Files taken per micro-batch: bounded batches keep each one quick to redo
 # after a failure; size it to what the cluster processes in one trigger.
@@ -182,19 +182,9 @@ def _partials(spark: SparkSession, partials_dir: str) -> DataFrame:
     return spark.read.schema(PARTIAL_SCHEMA).option("basePath", partials_dir).parquet(partials_dir)
 
 
-def _latest_snapshot(spark: SparkSession, snapshots_dir: str | None) -> tuple[DataFrame | None, int]:
-    if snapshots_dir is None or not table_exists(spark, snapshots_dir):
-        return None, -1
-    snaps = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", snapshots_dir).parquet(snapshots_dir)
-    latest = snaps.agg(F.max("upto_batch")).first()[0]
-    if latest is None:
-        return None, -1
-    return snaps.where(F.col("upto_batch") == F.lit(latest)).drop("upto_batch"), int(latest)
-
-
 def hourly_zone_pickups(spark: SparkSession, partials_dir: str, snapshots_dir: str | None = None) -> DataFrame:
     """Current hourly pickups per zone: the latest snapshot plus every newer batch's counts."""
-    base, upto = _latest_snapshot(spark, snapshots_dir)
+    base, upto = latest_snapshot(spark, snapshots_dir, SNAPSHOT_SCHEMA)
     newer = _partials(spark, partials_dir).where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
     counts = newer if base is None else base.unionByName(newer)
     return counts.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))
@@ -211,7 +201,7 @@ def compact_hourly_partials(spark: SparkSession, partials_dir: str, snapshots_di
     upto = _partials(spark, partials_dir).agg(F.max("batch_id")).first()[0]
     if upto is None:
         return -1
-    base, done = _latest_snapshot(spark, snapshots_dir)
+    base, done = latest_snapshot(spark, snapshots_dir, SNAPSHOT_SCHEMA)
     folded = _partials(spark, partials_dir).where((F.col("batch_id") > F.lit(done)) & (F.col("batch_id") <= F.lit(upto)))
     counts = folded.drop("batch_id") if base is None else base.unionByName(folded.drop("batch_id"))
     snapshot = counts.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))

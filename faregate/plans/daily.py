@@ -43,6 +43,7 @@ from faregate.plans.loads import (
     load_trips_day,
     load_trips_range,
     load_weather_day,
+    reconcile_counts,
     replace_zones,
 )
 from faregate.plans.validation import (
@@ -152,23 +153,35 @@ PROGRESS_SCHEMA = T.StructType(
 )
 
 
-def load_weather_range(spark: SparkSession, docs: DataFrame, raw_path: str, first: date, last: date, clock: datetime) -> list[LoadReport]:
-    """Load the one-day documents of every day in a range, each day reconciled by count."""
-    ensure_table(spark, raw_path, RAW_WEATHER_SCHEMA, ["partition_date"])
-    days = day_frame(spark, first, last)
+def one_day_documents(docs: DataFrame, first: date, last: date) -> DataFrame:
+    """The one-day weather documents of a range, under their day as ``partition_date``."""
     one_day = docs.where((F.col("start_date") == F.col("end_date")) & F.col("start_date").between(F.lit(first), F.lit(last)))
-    incoming = one_day.select(*[F.col(c) for c in WEATHER_DOC_SCHEMA.fieldNames()], F.col("start_date").alias("partition_date"))
+    return one_day.select(*[F.col(c) for c in WEATHER_DOC_SCHEMA.fieldNames()], F.col("start_date").alias("partition_date"))
+
+
+def reconcile_weather(spark: SparkSession, docs: DataFrame, raw_path: str, first: date, last: date) -> list[LoadReport]:
+    """Stored and incoming document counts of every day in a range, and the action each day gets."""
     stored = read_raw_weather(spark, raw_path).where(F.col("partition_date").between(F.lit(first), F.lit(last)))
+    incoming = one_day_documents(docs, first, last)
     counts = (
-        days.join(stored.groupBy("partition_date").agg(F.count(F.lit(1)).alias("s")), "partition_date", "left")
+        day_frame(spark, first, last)
+        .join(stored.groupBy("partition_date").agg(F.count(F.lit(1)).alias("s")), "partition_date", "left")
         .join(incoming.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")), "partition_date", "left")
+        .select("partition_date", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("s", "n")])
         .collect()
     )
-    reports = [LoadReport(r["partition_date"], int(r["s"] or 0), int(r["n"] or 0), decide(int(r["s"] or 0), int(r["n"] or 0))) for r in counts]
+    return [LoadReport(r["partition_date"], r["s"], r["n"], decide(r["s"], r["n"])) for r in counts]
+
+
+def load_weather_range(spark: SparkSession, docs: DataFrame, raw_path: str, first: date, last: date, clock: datetime) -> list[LoadReport]:
+    """Load the one-day documents of every day in a range, each day reconciled by count."""
+    ensure_table(spark, raw_path, RAW_WEATHER_SCHEMA, ["partition_date"])
+    reports = reconcile_weather(spark, docs, raw_path, first, last)
     to_write = [r.partition_date for r in reports if r.action != SKIP and r.incoming_rows > 0]
     to_clear = [r.partition_date for r in reports if r.action == REPLACE and r.incoming_rows == 0]
     if to_write:
-        rows = incoming.where(F.col("partition_date").isin(to_write)).withColumn("ingestion_date", F.lit(clock).cast("timestamp"))
+        incoming = one_day_documents(docs, first, last).where(F.col("partition_date").isin(to_write))
+        rows = incoming.withColumn("ingestion_date", F.lit(clock).cast("timestamp"))
         overwrite_partitions(rows.select(*RAW_WEATHER_COLUMNS), raw_path, ["partition_date"])
     empty = spark.createDataFrame([], RAW_WEATHER_SCHEMA)
     for d in to_clear:
@@ -233,6 +246,20 @@ def finished_days(spark: SparkSession, progress_path: str) -> set[date]:
     return {r["day"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).select("day").distinct().collect()}
 
 
+def unchanged_days(
+    spark: SparkSession, warehouse: Warehouse, landed_trips: DataFrame, weather_docs: DataFrame, days: list[date]
+) -> set[date]:
+    """The days of ``days`` whose stored trips and weather documents still match the landed ones in number."""
+    if not days:
+        return set()
+    first, last = min(days), max(days)
+    trips = reconcile_counts(spark, read_raw_trips(spark, warehouse.raw_trips), landed_trips, first, last)
+    same_trips = {r["partition_date"] for r in trips.where("stored_rows = incoming_rows").collect()}
+    weather = reconcile_weather(spark, weather_docs, warehouse.raw_weather, first, last)
+    same_weather = {r.partition_date for r in weather if r.stored_rows == r.incoming_rows}
+    return set(days) & same_trips & same_weather
+
+
 def backfill(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -247,13 +274,15 @@ def backfill(
 ) -> list[date]:
     """Run the daily job over ``first``..``last``, resumable; returns the days processed now.
 
-    Days recorded in the progress table are skipped. The remaining days are
-    grouped into runs of consecutive days of at most ``chunk_days``.
+    Days recorded in the progress table are skipped while their stored rows
+    still match the landed ones in number. The remaining days are grouped into
+    runs of consecutive days of at most ``chunk_days``.
     ``stop_after_chunks`` ends the run early, as a stop would.
     """
     lo, hi = as_date(first), as_date(last)
     progress = warehouse.path("ops/backfill_progress")
-    done = finished_days(spark, progress)
+    recorded = sorted(d for d in finished_days(spark, progress) if lo <= d <= hi)
+    done = unchanged_days(spark, warehouse, landed_trips, weather_docs, recorded)
     todo = [lo + timedelta(days=i) for i in range((hi - lo).days + 1) if lo + timedelta(days=i) not in done] if lo <= hi else []
     ensure_table(spark, warehouse.quarantine, QUARANTINE_SCHEMA, QUARANTINE_PARTITIONS)
     chunks: list[list[date]] = []

@@ -3,8 +3,8 @@
 Each ``run_*`` function takes a session and the folder holding the landed
 tables, runs its job against a fresh warehouse under the cluster's shared
 folder (``spark.checkpoint.dir``) and returns the resulting rows as a
-DataFrame. The raw trip table of a run starts from the ``stored_trips``
-snapshot, as it stood before the run.
+DataFrame. ``stored_trips`` is the raw trip table as it stood before the run:
+validations read it in place, and loads start from the days they can change.
 """
 
 from __future__ import annotations
@@ -54,23 +54,31 @@ def restore_raw_trips(stored: DataFrame, raw_path: str) -> None:
     spread_for_write(rows, ["partition_date"]).write.mode("errorifexists").partitionBy("partition_date").parquet(raw_path)
 
 
-def _warehouse_with_snapshot(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
+def stored_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trip table before the run, read in place."""
+    return conform(landed.stored_trips(spark, tables_dir), RAW_TRIPS_SCHEMA, nan_to_null=False)
+
+
+def _warehouse_with_days(spark: SparkSession, tables_dir: str, purpose: str, first: str, last: str) -> Warehouse:
+    """A fresh warehouse whose raw trip table holds the stored days ``first``..``last``."""
     wh = fresh_warehouse(spark, purpose)
-    restore_raw_trips(landed.stored_trips(spark, tables_dir), wh.raw_trips)
+    days = F.col("partition_date").between(F.lit(as_date(first)), F.lit(as_date(last)))
+    restore_raw_trips(landed.stored_trips(spark, tables_dir).where(days), wh.raw_trips)
     ensure_table(spark, wh.quarantine, QUARANTINE_SCHEMA, QUARANTINE_PARTITIONS)
     return wh
 
 
 def run_load_trips_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Load one pickup day; returns the raw table's rows for that day after the run."""
-    wh = _warehouse_with_snapshot(spark, tables_dir, "load_trips_day")
+    wh = _warehouse_with_days(spark, tables_dir, "load_trips_day", day, day)
     loads.load_trips_day(spark, landed.yellow_trips(spark, tables_dir), wh.raw_trips, day)
     return read_raw_trips(spark, wh.raw_trips).where(F.col("partition_date") == F.lit(as_date(day)))
 
 
 def run_load_trips_range(spark: SparkSession, tables_dir: str, first: str = DEFAULT_DAY, last: str = "2025-06-30") -> DataFrame:
     """Bulk load of a day range; returns the whole raw table after the run."""
-    wh = _warehouse_with_snapshot(spark, tables_dir, "load_trips_range")
+    wh = fresh_warehouse(spark, "load_trips_range")
+    restore_raw_trips(landed.stored_trips(spark, tables_dir), wh.raw_trips)
     loads.load_trips_range(spark, landed.yellow_trips(spark, tables_dir), wh.raw_trips, first, last)
     return read_raw_trips(spark, wh.raw_trips)
 
@@ -91,8 +99,8 @@ def run_replace_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_validate_trips_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Validate one day of the raw trip table; returns its quarantine partition."""
-    wh = _warehouse_with_snapshot(spark, tables_dir, "validate_trips_day")
-    validation.validate_trips_day(read_raw_trips(spark, wh.raw_trips), wh.quarantine, day)
+    wh = fresh_warehouse(spark, "validate_trips_day")
+    validation.validate_trips_day(stored_raw_trips(spark, tables_dir), wh.quarantine, day)
     return read_quarantine(spark, wh.quarantine).where(
         (F.col("ingestion_date") == F.lit(as_date(day))) & (F.col("source_table") == TRIPS_TABLE)
     )
@@ -100,8 +108,8 @@ def run_validate_trips_day(spark: SparkSession, tables_dir: str, day: str = DEFA
 
 def run_validate_trips_since(spark: SparkSession, tables_dir: str, since: str = DEFAULT_DAY) -> DataFrame:
     """Validate all raw trip partitions from a date on; returns the rows the run appended."""
-    wh = _warehouse_with_snapshot(spark, tables_dir, "validate_trips_since")
-    validation.validate_trips_since(read_raw_trips(spark, wh.raw_trips), wh.quarantine, since)
+    wh = fresh_warehouse(spark, "validate_trips_since")
+    validation.validate_trips_since(stored_raw_trips(spark, tables_dir), wh.quarantine, since)
     return read_quarantine(spark, wh.quarantine)
 
 
@@ -132,7 +140,7 @@ def run_validate_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_run(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, task: str | None = None) -> DataFrame:
     """The whole daily job for one date; returns the quarantine rows of the run's partitions."""
-    wh = _warehouse_with_snapshot(spark, tables_dir, "daily_run")
+    wh = _warehouse_with_days(spark, tables_dir, "daily_run", day, day)
     clock = run_clock()
     daily.daily_run(
         spark,
@@ -149,7 +157,7 @@ def run_daily_run(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
 
 def run_backfill_days(spark: SparkSession, tables_dir: str, first: str = DEFAULT_DAY, last: str = DEFAULT_LAST_DAY) -> DataFrame:
     """The daily job over a date range, resumable; returns per-day table counts."""
-    wh = _warehouse_with_snapshot(spark, tables_dir, "backfill_days")
+    wh = _warehouse_with_days(spark, tables_dir, "backfill_days", first, last)
     daily.backfill(
         spark,
         wh,
@@ -182,10 +190,10 @@ VALIDATION_COUNTS_SCHEMA = T.StructType(
 
 def run_validation_counts(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Input, clean, quarantined and written counts of the three validations of a run date."""
-    wh = _warehouse_with_snapshot(spark, tables_dir, "validation_counts")
+    wh = fresh_warehouse(spark, "validation_counts")
     clock = run_clock()
     reports = [
-        validation.validate_trips_day(read_raw_trips(spark, wh.raw_trips), wh.quarantine, day, clock),
+        validation.validate_trips_day(stored_raw_trips(spark, tables_dir), wh.quarantine, day, clock),
         validation.validate_weather_day(_loaded_weather(spark, tables_dir, wh, day, clock), wh.quarantine, day, clock),
     ]
     loads.replace_zones(spark, landed.taxi_zones(spark, tables_dir), wh.raw_zones, clock)

@@ -1,8 +1,7 @@
 """Validation runs: tag raw rows with the quality rules and write the failures to quarantine.
 
-Each run scans its source once: the tagging is one projection, the counts are
-observed on the same pass that writes the quarantine rows, and nothing is
-shuffled.
+The tagging is one projection. An aggregate counts the rows read and rejected,
+and the rows written are counted in the quarantine table after the write.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from faregate.operators.quality import (
 )
 from faregate.plans.warehouse import (
     append_quarantine,
-    observed_write,
+    counted_write,
     replace_quarantine_partition,
     run_clock,
 )
@@ -53,7 +52,7 @@ def load_day_of(spark: SparkSession, clock: datetime) -> date:
 
 
 def _run(tagged: DataFrame, source_table: str, clock: datetime, write) -> ValidationReport:
-    counts = observed_write(tagged, is_quarantined(), lambda failing: write(quarantine_envelope(failing, source_table, clock)))
+    counts = counted_write(tagged, is_quarantined(), lambda failing: write(quarantine_envelope(failing, source_table, clock)))
     report = ValidationReport(source_table, counts.input_rows, counts.clean_rows, counts.quarantined_rows, counts.written_rows)
     log.info("validation %s", report)
     return report
@@ -75,7 +74,7 @@ def validate_trips_since(raw: DataFrame, quarantine_path: str, since: date | str
     """
     clock = clock or run_clock()
     rows = tagged_trips(scan_since_partition(raw, since))
-    return _run(rows, TRIPS_TABLE, clock, lambda env: append_quarantine(env, quarantine_path))
+    return _run(rows, TRIPS_TABLE, clock, lambda env: append_quarantine(env, quarantine_path, as_date(since), TRIPS_TABLE))
 
 
 def validate_weather_day(raw: DataFrame, quarantine_path: str, day: date | str, clock: datetime | None = None) -> ValidationReport:

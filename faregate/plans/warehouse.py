@@ -10,12 +10,12 @@ data. Plain Parquet has no transactions, so each table assumes one writer.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,30 +154,35 @@ class WriteCounts:
         return self.input_rows - self.quarantined_rows
 
 
-def observed_write(tagged: DataFrame, failed: F.Column, write) -> WriteCounts:
-    """Write the failing rows of ``tagged`` with ``write`` and count in the same pass.
+def counted_write(tagged: DataFrame, failed: F.Column, write: Callable[[DataFrame], int]) -> WriteCounts:
+    """Write the failing rows of ``tagged`` with ``write``, which returns the rows that the table gained.
 
-    The metrics are observed on the tagged rows before the failing rows are
-    selected, so one scan yields the input, quarantined and written counts.
+    Input and failing rows come from an aggregate and written rows from the
+    table itself, so a task that runs twice changes none of the counts.
     """
-    obs = Observation("quarantine_write")
-    observed = tagged.observe(
-        obs,
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(failed).alias("quarantined_rows"),
-    )
-    write(observed.where(failed))
-    metrics = obs.get
-    n_in = int(metrics.get("input_rows") or 0)
-    n_q = int(metrics.get("quarantined_rows") or 0)
-    return WriteCounts(n_in, n_q, n_q)
+    counts = tagged.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(failed).alias("quarantined_rows")).first()
+    return WriteCounts(counts["input_rows"], counts["quarantined_rows"], write(tagged.where(failed)))
+
+
+def append_quarantine(envelope: DataFrame, quarantine_path: str, since: date, source_table: str) -> int:
+    """Append quarantine rows of one source from ``since`` on; returns how many rows the table gained."""
+    spark = envelope.sparkSession
+    ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA, QUARANTINE_PARTITIONS)
 
+    def stored() -> int:
+        own = (F.col("ingestion_date") >= F.lit(since)) & (F.col("source_table") == source_table)
+        return read_quarantine(spark, quarantine_path).where(own).count()
 
-def append_quarantine(envelope: DataFrame, quarantine_path: str) -> None:
-    """Append quarantine rows, partitioned by ingestion date and source table."""
+    before = stored()
     spread_for_write(envelope, QUARANTINE_PARTITIONS).write.mode("append").partitionBy(*QUARANTINE_PARTITIONS).parquet(quarantine_path)
+    return stored() - before
 
 
-def replace_quarantine_partition(envelope: DataFrame, quarantine_path: str, day: date, source_table: str) -> None:
-    """Make the (day, source) quarantine partition hold exactly ``envelope``; empty input clears it."""
-    overwrite_partition(envelope, quarantine_path, ingestion_date=day, source_table=source_table)
+def replace_quarantine_partition(envelope: DataFrame, quarantine_path: str, day: date, source_table: str) -> int:
+    """Make the (day, source) quarantine partition hold exactly ``envelope``; returns the rows it then holds.
+
+    Empty input clears the partition.
+    """
+    partition = {"ingestion_date": day, "source_table": source_table}
+    overwrite_partition(envelope, quarantine_path, **partition)
+    return envelope.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(partition_path(quarantine_path, **partition)).count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faregate.operators.quality import TRIPS_TABLE, WEATHER_TABLE, ZONES_TABLE
 from faregate.plans import daily, jobs, loads
-from faregate.plans.validation import validate_trips_day
+from faregate.plans.validation import validate_trips_day, validate_trips_since
 from faregate.plans.warehouse import Warehouse, read_quarantine, read_raw_trips, read_raw_weather, read_raw_zones
 from faregate.schemas import LANDED_TRIPS_SCHEMA, LANDED_WEATHER_SCHEMA, RAW_TRIPS_SCHEMA, ZONE_SOURCE_SCHEMA
 from faregate.streaming import jobs as streams
@@ -156,6 +156,15 @@ def test_validation_partition_cleared_when_failures_vanish(spark, tables, tmp_pa
     assert read_quarantine(spark, wh.quarantine).count() == 0
 
 
+def test_appended_failures_are_counted_in_the_table(spark, tables, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    raw = jobs.stored_raw_trips(spark, tables)
+    first = validate_trips_since(raw, wh.quarantine, D1, CLOCK)
+    second = validate_trips_since(raw, wh.quarantine, D1, CLOCK)
+    assert first == second and first.written_rows == first.quarantined_rows
+    assert read_quarantine(spark, wh.quarantine).count() == 2 * first.written_rows
+
+
 def test_backfill_resumes_to_the_uninterrupted_state(spark, tables, tmp_path):
     args = (spark.read.parquet(f"{tables}/yellow_trips.parquet"), spark.read.parquet(f"{tables}/weather_docs.parquet"),
             spark.read.parquet(f"{tables}/taxi_zones.parquet"))
@@ -168,6 +177,11 @@ def test_backfill_resumes_to_the_uninterrupted_state(spark, tables, tmp_path):
     assert done == [D1, D2]
     rest = daily.backfill(spark, cut, *args, D1, D5, chunk_days=2, clock=CLOCK)
     assert rest == [D3, D4, D5]
+    assert daily.backfill(spark, cut, *args, D1, D5, chunk_days=2, clock=CLOCK) == []
+    # A finished day that gains landed rows is loaded again, and only that day.
+    more = args[0].unionByName(args[0].where(F.col("tpep_pickup_datetime").cast("date") == D3).limit(1))
+    assert daily.backfill(spark, cut, more, *args[1:], D1, D5, clock=CLOCK) == [D3]
+    assert daily.backfill(spark, cut, *args, D1, D5, clock=CLOCK) == [D3]
     a = sorted(tuple(r) for r in daily.backfill_summary(spark, whole, D1, D5).collect())
     b = sorted(tuple(r) for r in daily.backfill_summary(spark, cut, D1, D5).collect())
     assert a == b

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm.arrow import map_texts
+from faregate.llm.words import slices
 from faregate.sources.landed import read_table
 
 # Kinds in the order in which spans with the same start are listed.
@@ -102,8 +103,9 @@ def redact_secrets(documents: DataFrame, ranks_file: str, mark: str = "<secret>"
     def redact(batches):
         for batch in batches:
             place = batch.schema.get_field_index("text")
-            texts = pa.array([clean(t) for t in batch.column(place).to_pylist()], batch.schema.field(place).type)
-            yield batch.set_column(place, batch.schema.field(place), texts)
+            for part in slices(batch, "text"):
+                texts = pa.array([clean(t) for t in part.column(place).to_pylist()], batch.schema.field(place).type)
+                yield part.set_column(place, batch.schema.field(place), texts)
 
     return documents.mapInArrow(redact, schema)
 

@@ -23,7 +23,8 @@ from faregate.operators.quality import (
     ZONES_TABLE,
     nan_sql,
 )
-from faregate.plans import daily, loads, validation
+from faregate.operators.quality_reports import one_day_weather_as_loaded
+from faregate.plans import daily, loads, repair, validation
 from faregate.plans.warehouse import (
     QUARANTINE_PARTITIONS,
     Warehouse,
@@ -38,7 +39,7 @@ from faregate.plans.warehouse import (
 from faregate.schemas import QUARANTINE_SCHEMA, RAW_TRIPS_SCHEMA, TRIP_SOURCE_COLUMNS, conform
 from faregate.session import new_work_dir
 from faregate.sources import landed
-from faregate.sources.zones import LANDED_ZONES_SQL
+from faregate.sources.zones import LANDED_ZONES_SQL, landed_zones
 
 DEFAULT_DAY = "2025-01-01"
 DEFAULT_LAST_DAY = "2025-01-31"
@@ -113,6 +114,27 @@ def run_validate_trips_since(spark: SparkSession, tables_dir: str, since: str =
     return read_quarantine(spark, wh.quarantine)
 
 
+def run_validate_raw_since(spark: SparkSession, tables_dir: str, since: str = DEFAULT_DAY, task: str | None = None) -> DataFrame:
+    """Run the validations on their own over loaded tables; returns the quarantine rows they append."""
+    wh = fresh_warehouse(spark, "validate_raw_since")
+    ensure_table(spark, wh.quarantine, QUARANTINE_SCHEMA, QUARANTINE_PARTITIONS)
+    weather = one_day_weather_as_loaded(landed.weather_docs(spark, tables_dir))
+    zones = landed_zones(landed.taxi_zones(spark, tables_dir))
+    validation.validate_raw_since(stored_raw_trips(spark, tables_dir), weather, zones, wh.quarantine, since, task)
+    return read_quarantine(spark, wh.quarantine)
+
+
+def run_repair_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep only the latest load of each day that was loaded more than once; returns the whole raw table after the repair."""
+    stored = stored_raw_trips(spark, tables_dir)
+    days = [r["partition_date"] for r in repair.double_loads(stored).collect()]
+    doubled = F.coalesce(F.col("partition_date").isin(days), F.lit(False))
+    wh = fresh_warehouse(spark, "repair_double_loads")
+    restore_raw_trips(stored.where(doubled), wh.raw_trips)
+    repair.repair_double_loads(spark, wh.raw_trips, wh.path("repaired_days"))
+    return stored.where(~doubled).unionByName(read_raw_trips(spark, wh.raw_trips))
+
+
 def _loaded_weather(spark: SparkSession, tables_dir: str, wh: Warehouse, day: str, clock) -> DataFrame:
     loads.load_weather_day(spark, landed.weather_docs(spark, tables_dir), wh.raw_weather, day, clock)
     return read_raw_weather(spark, wh.raw_weather)

@@ -77,6 +77,37 @@ def validate_trips_since(raw: DataFrame, quarantine_path: str, since: date | str
     return _run(rows, TRIPS_TABLE, clock, lambda env: append_quarantine(env, quarantine_path, as_date(since), TRIPS_TABLE))
 
 
+def validate_weather_since(raw: DataFrame, quarantine_path: str, since: date | str, clock: datetime | None = None) -> ValidationReport:
+    """Validate every raw weather partition from ``since`` on and append the failures."""
+    clock = clock or run_clock()
+    rows = tagged_weather(scan_since_partition(raw, since))
+    return _run(rows, WEATHER_TABLE, clock, lambda env: append_quarantine(env, quarantine_path, as_date(since), WEATHER_TABLE))
+
+
+def validate_all_zones(raw: DataFrame, quarantine_path: str, day: date | str, clock: datetime | None = None) -> ValidationReport:
+    """Validate the whole zone table and append the failures under ``day``."""
+    clock = clock or run_clock()
+    rows = tagged_zones(raw.withColumn("ingestion_date", F.lit(as_date(day)).cast("timestamp")))
+    return _run(rows, ZONES_TABLE, clock, lambda env: append_quarantine(env, quarantine_path, as_date(day), ZONES_TABLE))
+
+
+SINCE_TASKS = ("validate_trips", "validate_weather", "validate_zones")
+
+
+def validate_raw_since(
+    trips: DataFrame, weather: DataFrame, zones: DataFrame, quarantine_path: str, since: date | str, task: str | None = None
+) -> list[ValidationReport]:
+    """Validate raw tables that are already loaded: trips and weather from ``since`` on and all zones, or one ``task`` of these.
+
+    Nothing is loaded, and earlier quarantine rows stay.
+    """
+    if task is not None and task not in SINCE_TASKS:
+        raise ValueError(f"no validation is called {task!r}; choose from {SINCE_TASKS}")
+    runs = zip(SINCE_TASKS, (validate_trips_since, validate_weather_since, validate_all_zones), (trips, weather, zones), strict=True)
+    clock = run_clock()
+    return [validate(raw, quarantine_path, since, clock) for name, validate, raw in runs if task in (None, name)]
+
+
 def validate_weather_day(raw: DataFrame, quarantine_path: str, day: date | str, clock: datetime | None = None) -> ValidationReport:
     """Validate one day of the raw weather table and replace its quarantine partition."""
     d = as_date(day)
@@ -95,8 +126,11 @@ def validate_zones(spark: SparkSession, raw: DataFrame, quarantine_path: str, cl
 
 __all__ = [
     "ValidationReport",
+    "validate_all_zones",
+    "validate_raw_since",
     "validate_trips_day",
     "validate_trips_since",
     "validate_weather_day",
+    "validate_weather_since",
     "validate_zones",
 ]

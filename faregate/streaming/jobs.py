@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregate.plans.warehouse import ensure_table, spread_for_write
+from faregate.plans.warehouse import ensure_table, read_raw_trips, spread_for_write
 from faregate.schemas import LANDED_TRIPS_COLUMNS, LANDED_WEATHER_SCHEMA, PERMITS_SCHEMA, QUARANTINE_SCHEMA
 from faregate.session import new_work_dir
 from faregate.sources import landed
@@ -60,6 +60,14 @@ def run_stream_validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     return trips.read_stream_quarantine(spark, f"{work}/quarantine")
 
 
+def run_stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rows that the streaming validation appends to the raw trip table."""
+    work = new_work_dir(spark, "stream_clean_trips")
+    stream = _landed_stream(spark, tables_dir, work)
+    _await(trips.stream_validate_trips(spark, stream, f"{work}/raw", f"{work}/quarantine", f"{work}/_checkpoints"))
+    return read_raw_trips(spark, f"{work}/raw")
+
+
 def run_stream_quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_quarantine_reason_counts")
     stream = _landed_stream(spark, tables_dir, work)
@@ -97,6 +105,7 @@ __all__ = [
     "LANDING_MONTH",
     "land_by_month",
     "land_trip_files",
+    "run_stream_clean_trips",
     "run_stream_hourly_zone_pickups",
     "run_stream_permit_events",
     "run_stream_quarantine_reason_counts",

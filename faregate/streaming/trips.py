@@ -22,7 +22,7 @@ from faregate.schemas import (
     LANDED_TRIPS_COLUMNS,
     LANDED_TRIPS_SCHEMA,
     QUARANTINE_SCHEMA,
-    TRIP_SOURCE_COLUMNS,
+    TRIP_SOURCE_SCHEMA,
     conform,
     floating_columns,
 )
@@ -48,6 +48,14 @@ def _tagged(stream: DataFrame) -> DataFrame:
     return tag_failures(rows, TRIP_RULES)
 
 
+def clean_stream_rows(stream: DataFrame) -> DataFrame:
+    """The landed trips that fail no rule, in raw-table form, NaN made NULL as a load does."""
+    clean = _tagged(stream).where(F.size(F.col(FAILURES)) == 0)
+    return conform(clean, TRIP_SOURCE_SCHEMA).select(
+        "*", pickup_day(F.col("tpep_pickup_datetime")).alias("partition_date"), F.current_timestamp().alias("ingestion_date")
+    )
+
+
 def stream_validate_trips(
     spark: SparkSession,
     stream: DataFrame,
@@ -63,11 +71,6 @@ def stream_validate_trips(
     processing time as ``ingestion_timestamp``.
     """
     tagged = _tagged(stream)
-    clean = tagged.where(F.size(F.col(FAILURES)) == 0).select(
-        *[F.col(c) for c in TRIP_SOURCE_COLUMNS],
-        pickup_day(F.col("tpep_pickup_datetime")).alias("partition_date"),
-        F.current_timestamp().alias("ingestion_date"),
-    )
     failing = tagged.where(is_quarantined()).select(
         F.lit(TRIPS_TABLE).alias("source_table"),
         F.concat_ws(REASON_SEPARATOR, F.col(FAILURES)).alias("failure_reason"),
@@ -76,7 +79,7 @@ def stream_validate_trips(
         F.current_timestamp().alias("ingestion_timestamp"),
     )
     q_clean = (
-        clean.writeStream.format("parquet")
+        clean_stream_rows(stream).writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/clean")
         .partitionBy("partition_date")
         .trigger(availableNow=True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregate.operators.quality import TRIPS_TABLE, WEATHER_TABLE, ZONES_TABLE
-from faregate.plans import daily, jobs, loads
+from faregate.plans import daily, jobs, loads, repair
 from faregate.plans.validation import validate_trips_day, validate_trips_since
 from faregate.plans.warehouse import Warehouse, read_quarantine, read_raw_trips, read_raw_weather, read_raw_zones
 from faregate.schemas import LANDED_TRIPS_SCHEMA, LANDED_WEATHER_SCHEMA, RAW_TRIPS_SCHEMA, ZONE_SOURCE_SCHEMA
@@ -165,6 +165,31 @@ def test_appended_failures_are_counted_in_the_table(spark, tables, tmp_path):
     assert read_quarantine(spark, wh.quarantine).count() == 2 * first.written_rows
 
 
+def test_validations_run_alone_and_append(spark, tables):
+    rows = jobs.run_validate_raw_since(spark, tables, "2025-01-01").collect()
+    by_source = {s: sum(r["source_table"] == s for r in rows) for s in (TRIPS_TABLE, WEATHER_TABLE, ZONES_TABLE)}
+    assert by_source == {TRIPS_TABLE: 0, WEATHER_TABLE: 1, ZONES_TABLE: 2} and {r["ingestion_date"] for r in rows} == {D1}
+    assert jobs.run_validate_raw_since(spark, tables, "2025-01-02", "validate_weather").count() == 0
+    with pytest.raises(ValueError, match="no validation is called"):
+        jobs.run_validate_raw_since(spark, tables, task="validate_everything")
+
+
+def test_only_the_latest_load_of_a_day_stays(spark, tables, tmp_path):
+    stored = spark.read.parquet(f"{tables}/stored_trips.parquet")
+    later = stored.where(F.col("partition_date") == D1).limit(2).withColumn("ingestion_date", F.lit(CLOCK).cast("timestamp"))
+    wh = Warehouse(str(tmp_path / "wh"))
+    jobs.restore_raw_trips(stored.unionByName(later), wh.raw_trips)
+    report = repair.repair_double_loads(spark, wh.raw_trips, wh.path("repaired"))
+    assert [(r["partition_date"], r["loads"], r["removed_rows"]) for r in report] == [(D1, 2, 5)]
+    counts = {r["partition_date"]: r["count"] for r in read_raw_trips(spark, wh.raw_trips).groupBy("partition_date").count().collect()}
+    assert counts == {D1: 2, D2: 3, D5: 2}
+    assert repair.repair_double_loads(spark, wh.raw_trips, wh.path("again")) == []
+
+
+def test_clean_stream_and_quarantine_hold_every_row_once(spark, tables):
+    assert streams.run_stream_clean_trips(spark, tables).count() + streams.run_stream_validate_trips(spark, tables).count() == 18
+
+
 def test_backfill_resumes_to_the_uninterrupted_state(spark, tables, tmp_path):
     args = (spark.read.parquet(f"{tables}/yellow_trips.parquet"), spark.read.parquet(f"{tables}/weather_docs.parquet"),
             spark.read.parquet(f"{tables}/taxi_zones.parquet"))

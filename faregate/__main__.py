@@ -2,6 +2,7 @@
 
     python -m faregate daily    --tables DIR --warehouse DIR --date 2025-01-01 [--task trips]
     python -m faregate backfill --tables DIR --warehouse DIR --first 2025-01-01 --last 2025-01-31
+    python -m faregate validate --warehouse DIR --since 2025-01-01 [--task validate_weather]
     python -m faregate report   --tables DIR --name daily_zone_pickups --out DIR [--format parquet]
 
 The session comes from ``spark-submit`` when run on a cluster (its
@@ -28,8 +29,8 @@ from faregate.operators import (
     trip_reports,
     weather,
 )
-from faregate.plans import daily
-from faregate.plans.warehouse import Warehouse
+from faregate.plans import curated, daily, landing, validation
+from faregate.plans.warehouse import Warehouse, read_raw_trips, read_raw_weather, read_raw_zones
 from faregate.session import local_session
 from faregate.sources import landed
 
@@ -63,6 +64,9 @@ REPORTS = {
     "vendor_daily_revenue": trip_reports.run_vendor_daily_revenue,
     "zone_lookup_gaps": trip_reports.run_zone_lookup_gaps,
     "hourly_trips_weather": trip_reports.run_hourly_trips_weather,
+    "curated_weather_hours": curated.run_curated_weather_hours,
+    "curated_trips": curated.run_curated_trips,
+    "borough_daily_mart": curated.run_borough_daily_mart,
     "weather_doc_coverage": weather.run_weather_doc_coverage,
     "weather_doc_duplicates": weather.run_weather_doc_duplicates,
     "weather_daily_summary": weather.run_weather_daily_summary,
@@ -100,18 +104,26 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--first", required=True)
     b.add_argument("--last", required=True)
     b.add_argument("--chunk-days", type=int, default=daily.DEFAULT_CHUNK_DAYS)
+    v = sub.add_parser("validate", help="validate tables already loaded, from a date on, and append the failures to quarantine")
+    v.add_argument("--warehouse", required=True)
+    v.add_argument("--since", required=True)
+    v.add_argument("--task", default=None, choices=validation.SINCE_TASKS)
     r = sub.add_parser("report", help="compute one report and write it to a new folder")
     r.add_argument("--tables", required=True)
     r.add_argument("--name", required=True, choices=sorted(REPORTS))
     r.add_argument("--out", required=True)
-    r.add_argument("--format", default="parquet")
+    r.add_argument("--format", default="parquet", choices=landing.EXPORT_FORMATS)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = _session()
     if args.command == "report":
-        REPORTS[args.name](spark, args.tables).write.mode("errorifexists").format(args.format).save(args.out)
+        landing.export_table(REPORTS[args.name](spark, args.tables), args.out, args.format)
         return
     wh = Warehouse(args.warehouse)
+    if args.command == "validate":
+        raw = (read_raw_trips(spark, wh.raw_trips), read_raw_weather(spark, wh.raw_weather), read_raw_zones(spark, wh.raw_zones))
+        print(validation.validate_raw_since(*raw, wh.quarantine, args.since, args.task))
+        return
     sources = (
         landed.yellow_trips(spark, args.tables),
         landed.weather_docs(spark, args.tables),

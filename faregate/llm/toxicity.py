@@ -60,7 +60,7 @@ def build_automaton(terms: list[str]) -> Automaton:
     """Intersect the terms' trie with Levenshtein automata of one edit. A term that ends with * matches any longer word, unedited."""
     trie: list[dict[int, int]] = [{}]
     ends: dict[int, int] = {}
-    stems: set[int] = set()
+    stems: dict[int, int] = {}  # where a beginning ends, and from its tail on, the tail is next whatever the byte
     fuzzy = {0}
     for number, term in enumerate(terms):
         node, letters = 0, term.removesuffix("*").encode()
@@ -70,11 +70,12 @@ def build_automaton(terms: list[str]) -> Automaton:
             if node == len(trie):
                 trie.append({})
             path.append(node)
-        ends.setdefault(node, number)
         if term.endswith("*"):
-            stems.add(node)
+            stems[node] = stems[len(trie)] = node = len(trie)
+            trie.append({})
         elif len(letters) >= FUZZY_FROM:
             fuzzy.update(path)
+        ends.setdefault(node, number)
 
     def closed(places: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         """Add the places reached by leaving out a byte of a term."""
@@ -92,7 +93,7 @@ def build_automaton(terms: list[str]) -> Automaton:
             after = set()
             for node, edits in state:
                 if node in stems and not edits:
-                    after.add((node, 0))
+                    after.add((stems[node], 0))
                 if byte in trie[node] and (not edits or trie[node][byte] in fuzzy):
                     after.add((trie[node][byte], edits))
                 if not edits and node in fuzzy:
@@ -205,22 +206,26 @@ def exact_automaton(words: tuple[str, ...]) -> Automaton:
     return table
 
 
-def choose_terms(counts: list[tuple[str, int, int]]) -> list[str]:
-    """The lexicon, from terms with their toxic and clean uses.
+def choose_terms(counts: list[tuple[str, int, int]], least: float = LEAST_USES) -> list[str]:
+    """The lexicon, from terms with their toxic and clean uses: up to MOST_TERMS words, then as many beginnings.
 
-    A beginning of words is taken only where it finds clearly more than the words and
-    longer beginnings already taken.
+    Only words are found misspelled, so a beginning never takes the place of one. It is
+    added where the uses that the chosen words leave over would make it a term by themselves.
     """
-    chosen: dict[str, int] = {}
-    for term, toxic, _ in sorted(counts, key=lambda c: (-c[1], c[0].endswith("*"), -len(c[0]), c[0])):
-        stem = term.removesuffix("*")
-        covered = any(stem.startswith(t[:-1]) for t in chosen if t[-1] == "*")
-        repeats = term[-1] == "*" and any(t.startswith(stem) and toxic < 1.2 * n for t, n in chosen.items())
-        if not covered and not repeats:
-            chosen[term] = toxic
-        if len(chosen) == MOST_TERMS:
-            break
-    return list(chosen)
+    by_use = sorted(counts, key=lambda c: (-c[1], -len(c[0]), c[0]))
+    words = [c for c in by_use if c[0][-1] != "*"][:MOST_TERMS]
+    left = []
+    for stem, toxic, clean in by_use:
+        if stem[-1] == "*":
+            known = [c for c in words if len(c[0]) >= len(stem) and c[0].startswith(stem[:-1])]
+            toxic, clean = toxic - sum(c[1] for c in known), clean - sum(c[2] for c in known)
+            if toxic >= least and toxic >= LEAST_PRECISION * (toxic + clean):
+                left.append((-toxic, -len(stem), stem[:-1]))
+    stems: list[str] = []
+    for _, _, stem in sorted(left):
+        if len(stems) < MOST_TERMS and not any(stem.startswith(s) or s.startswith(stem) for s in stems):
+            stems.append(stem)
+    return [c[0] for c in words] + [f"{s}*" for s in stems]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = TRAIN_DOCUMENTS) -> ToxicityModel:
@@ -248,7 +253,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = TRAIN_DO
     # So many toxic uses and hardly a clean one are more than any of all these terms should have by chance.
     least = max(LEAST_USES, math.log(counts.count() + 1) / -math.log(min(max(share, 0.01), 0.7)))
     found = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))))
-    terms = choose_terms([(r["term"], r["toxic"], r["clean"]) for r in found.orderBy(F.desc("toxic"), "term").limit(20 * MOST_TERMS).collect()])
+    terms = choose_terms([(r["term"], r["toxic"], r["clean"]) for r in found.orderBy(F.desc("toxic"), "term").limit(20 * MOST_TERMS).collect()], least)
     counts.unpersist()
     automaton, reporting = build_automaton(terms), exact_automaton(REPORTING)
 

@@ -4,6 +4,7 @@ A vocabulary learned from prose and code spends about one token on four letters
 either, but on one or two of a random string. So a long run of key characters that
 has few characters per token was not written by a person. Digests, UUIDs and
 identifiers made of words are long and random-looking too, and are left out first.
+Where words stand before or after a random string, as in a path, they are cut off.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,15 +32,20 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_VALUE = 12
 
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RUN = 20
+MARKS = "+/_=-"
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}")
 MOST_CHARS_PER_TOKEN = 2.2
-# Digests in hexadecimal (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512), UUIDs, and words or
-# numbers joined by marks, as in file names, slugs and code.
-NOT_SECRET = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*"
+# Digests in hexadecimal (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512) and UUIDs.
+DIGEST = re.compile(
+    r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![0-9A-Za-z])"
 )
+# Words or numbers joined by marks, as in file names, slugs and code.
+WORDS = re.compile(r"[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*")
+PART = re.compile(r"[A-Za-z0-9]+|[+/_=-]+")
+# A shorter part of a run is too short to tell a word from a piece of a key.
+LEAST_WORD = 4
 # How byte-pair vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,11 +58,28 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("prose", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def is_short_on_characters(run: str, ranks: bytes) -> bool:
+    return len(run) < MOST_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(run))
+
+
 def is_random(run: str, ranks: bytes) -> bool:
-    """Whether a run of key characters is neither a digest nor words, and short on characters per token."""
-    if run.isalpha() or run.isdigit() or NOT_SECRET.fullmatch(run):
+    """Whether a run of key characters is not made of words, and short on characters per token."""
+    if run.isalpha() or WORDS.fullmatch(run):
         return False
-    return len(run) < MOST_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(run))
+    return is_short_on_characters(run, ranks)
+
+
+def random_parts(run: str, ranks: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of the random strings in a run: all of it, or what lies between its words."""
+    if is_random(run, ranks):
+        yield 0, len(run)
+        return
+    words = [m.span() for m in PART.finditer(run) if len(m[0]) >= LEAST_WORD and not is_short_on_characters(m[0], ranks)]
+    for (_, start), (end, _) in pairwise([(0, 0), *words, (len(run), len(run))]):
+        part = run[start:end].lstrip(MARKS)
+        start, part = end - len(part), part.rstrip(MARKS)
+        if len(part) >= LEAST_RUN and is_random(part, ranks):
+            yield start, start + len(part)
 
 
 def find_secrets(text: str | None, ranks: bytes) -> list[tuple[int, int, int]]:
@@ -64,9 +89,13 @@ def find_secrets(text: str | None, ranks: bytes) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST_VALUE]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    for m in RUN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in found) and is_random(m[0], ranks):
-            found.append((m.start(), 3, m.end()))
+    rest, at = [], 0
+    for start, end in sorted([*((a, b) for a, _, b in found), *(m.span() for m in DIGEST.finditer(text))]):
+        if end > at:
+            rest += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    for m in RUN.finditer("".join([*rest, text[at:]])):
+        found += [(m.start() + a, 3, m.start() + b) for a, b in random_parts(m[0], ranks)]
     return sorted(found)
 
 

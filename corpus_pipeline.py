@@ -42,7 +42,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and random strings by a mark; ``n_chars`` follows the text."""
-    clean = secrets.redact_secrets(docs, _vocabulary("byte_bpe_50k.tiktoken"))
+    clean = secrets.redact_secrets(docs, *map(_vocabulary, secrets.VOCABULARIES))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

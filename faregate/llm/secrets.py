@@ -5,6 +5,9 @@ either, but on one or two of a random string. So a long run of key characters th
 has few characters per token was not written by a person. Digests, UUIDs and
 identifiers made of words are long and random-looking too, and are left out first.
 Where words stand before or after a random string, as in a path, they are cut off.
+
+A vocabulary of one language finds long words of another nearly as hard to shorten as
+random letters. So several can be given, and a string is random if none shortens it.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -43,14 +47,18 @@ DIGEST = re.compile(
 )
 # Words or numbers joined by marks, as in file names, slugs and code.
 WORDS = re.compile(r"[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*")
+ALPHABET = string.ascii_lowercase * 2 + string.digits + "+/"
+LETTERS = re.compile(r"[A-Za-z]+")
 PART = re.compile(r"[A-Za-z0-9]+|[+/_=-]+")
 # A shorter part of a run is too short to tell a word from a piece of a key.
 LEAST_WORD = 4
+# Learned from English and code, and from many languages.
+VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 # How byte-pair vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _encoding(ranks: bytes):
     import tiktoken
 
@@ -58,23 +66,32 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("prose", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
-def is_short_on_characters(run: str, ranks: bytes) -> bool:
-    return len(run) < MOST_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(run))
+def is_short_on_characters(words: list[str], ranks: tuple[bytes, ...]) -> bool:
+    """Whether no vocabulary gives the words many characters per token."""
+    size = sum(map(len, words))
+    return all(size < MOST_CHARS_PER_TOKEN * sum(len(_encoding(r).encode_ordinary(w)) for w in words) for r in ranks)
+
 
+def is_random(run: str, ranks: tuple[bytes, ...]) -> bool:
+    """Whether a run of key characters is short on characters per token.
 
-def is_random(run: str, ranks: bytes) -> bool:
-    """Whether a run of key characters is not made of words, and short on characters per token."""
-    if run.isalpha() or WORDS.fullmatch(run):
+    Of words joined by marks only the letters count, and only of words that no
+    vocabulary has whole: short known words and marks are a token each as well.
+    """
+    if run.lower() in ALPHABET:
         return False
-    return is_short_on_characters(run, ranks)
+    if not WORDS.fullmatch(run):
+        return is_short_on_characters([run], ranks)
+    words = [w for w in LETTERS.findall(run) if all(len(_encoding(r).encode_ordinary(w)) > 1 for r in ranks)]
+    return sum(map(len, words)) >= LEAST_RUN and is_short_on_characters(words, ranks)
 
 
-def random_parts(run: str, ranks: bytes) -> Iterator[tuple[int, int]]:
+def random_parts(run: str, ranks: tuple[bytes, ...]) -> Iterator[tuple[int, int]]:
     """Start and end of the random strings in a run: all of it, or what lies between its words."""
     if is_random(run, ranks):
         yield 0, len(run)
         return
-    words = [m.span() for m in PART.finditer(run) if len(m[0]) >= LEAST_WORD and not is_short_on_characters(m[0], ranks)]
+    words = [m.span() for m in PART.finditer(run) if len(m[0]) >= LEAST_WORD and not is_short_on_characters([m[0]], ranks)]
     for (_, start), (end, _) in pairwise([(0, 0), *words, (len(run), len(run))]):
         part = run[start:end].lstrip(MARKS)
         start, part = end - len(part), part.rstrip(MARKS)
@@ -82,7 +99,7 @@ def random_parts(run: str, ranks: bytes) -> Iterator[tuple[int, int]]:
             yield start, start + len(part)
 
 
-def find_secrets(text: str | None, ranks: bytes) -> list[tuple[int, int, int]]:
+def find_secrets(text: str | None, *ranks: bytes) -> list[tuple[int, int, int]]:
     """Start, kind (its place in KINDS) and end of every secret, in order; random strings only where no pattern found one."""
     if not text:
         return []
@@ -99,31 +116,31 @@ def find_secrets(text: str | None, ranks: bytes) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def scan_secrets(documents: DataFrame, ranks_file: str) -> DataFrame:
+def scan_secrets(documents: DataFrame, *ranks_files: str) -> DataFrame:
     """Secrets in the whole text of every document (columns doc_id and text): ``spans`` of kind, start and end.
 
     Positions count code points, the end is exclusive. One row per row, also where
     doc_id is null or repeated; a null or empty text has no spans.
     """
-    ranks = Path(ranks_file).read_bytes()  # executors need not see the file
+    ranks = [Path(f).read_bytes() for f in ranks_files]  # executors need not see the files
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(texts: pa.Array) -> dict:
-        found = (find_secrets(text, ranks) for text in texts.to_pylist())
+        found = (find_secrets(text, *ranks) for text in texts.to_pylist())
         return {"spans": [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans] for spans in found]}
 
     fields = pa.schema([("spans", pa.list_(span))])
     return map_texts(documents, "spans array<struct<kind: string, start: long, end: long>>", fields, scan)
 
 
-def redact_secrets(documents: DataFrame, ranks_file: str, mark: str = "<secret>") -> DataFrame:
+def redact_secrets(documents: DataFrame, *ranks_files: str, mark: str = "<secret>") -> DataFrame:
     """The documents with every secret in their texts replaced by a mark; other columns stay as they are."""
-    ranks = Path(ranks_file).read_bytes()
+    ranks = [Path(f).read_bytes() for f in ranks_files]
     schema = documents.schema
 
     def clean(text: str | None) -> str | None:
         out, at = [], 0
-        for start, _, end in find_secrets(text, ranks):
+        for start, _, end in find_secrets(text, *ranks):
             if start >= at:
                 out += [text[at:start], mark]
             at = max(at, end)
@@ -146,8 +163,8 @@ def written(spans: Column) -> Column:
 
 def run_scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, counted by kind, with a digest of those that known patterns find."""
-    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    found = scan_secrets(read_table(spark, tables_dir, "documents"), ranks_file)
+    ranks_files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in VOCABULARIES]
+    found = scan_secrets(read_table(spark, tables_dir, "documents"), *ranks_files)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select("doc_id", *map(count, KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -89,11 +89,11 @@ def _rank(most_copies: int) -> Column:
 def plan_mix(facts: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """One row per source: source_size, target, copies_each and last_rank, the largest rank that gets one more copy."""
     sizes = facts.groupBy("source").agg(
-        F.sum("size").alias("source_size"), (F.sum(F.col("size") * F.col("appeal")) / F.sum("size")).alias("mean_appeal")
+        F.sum("size").alias("source_size"), F.try_divide(F.sum(F.col("size") * F.col("appeal")), F.sum("size")).alias("mean_appeal")
     )
     plan = source_targets(sizes, weights, most_copies).join(
         sizes.select(F.col("source").alias("s"), "mean_appeal"), F.col("source").eqNullSafe(F.col("s"))
-    ).select("source", "source_size", "target", (F.col("target") / F.col("source_size") / F.col("mean_appeal")).alias("copies_each"))
+    ).select("source", "source_size", "target", (F.try_divide("target", "source_size") / F.col("mean_appeal")).alias("copies_each"))
     plan = plan.checkpoint()
     ranked = _with_plan(facts, plan).select(
         "source", "target", "size", _rank(most_copies).alias("rank"), (F.floor(_expected(most_copies)) * F.col("size")).alias("certain")
@@ -141,7 +141,8 @@ def mix_sources(
     Sources in code-point order, null last, get ``weights`` in turn, repeating.
     ``appeal`` is a positive preference between the documents of one source, such
     as a quality score; null counts as 1. ``keep`` names the columns to return as
-    well. A document without words has size 0 and costs nothing. Rows with the same
+    well. A document without words has size 0 and costs nothing; a source that
+    has only such documents gets no copies. Rows with the same
     doc_id and text get the same number of copies. Reruns give the same mix.
     """
     shared_root(documents.sparkSession)

@@ -82,6 +82,13 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mix_with_a_source_without_words(spark):
+    rows = [(i, "some words of a text", "full") for i in range(20)] + [(20, None, "empty"), (21, "", "empty"), (22, " \n", "empty")]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(mix) == 23 and sum(r["size"] * r["copies"] for r in mix) == 100
+    assert {(r["source_size"], r["target"], r["copies"]) for r in mix if r["doc_id"] >= 20} == {(0, 0.0, 0)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hours: dt.datetime(2025, 1, 1) + dt.timedelta(hours=hours)
     schema = "record_id long, url string, captured_at timestamp, kind string, status int, digest string, headers map<string,string>"

@@ -30,7 +30,10 @@ def _vocabulary(name: str) -> str:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or without a likely language; ``lang`` becomes the language found."""
+    """Drop texts without letters or without a likely language; ``lang`` becomes the language found.
+
+    If no document names its language, all texts with letters stay as they are.
+    """
     model = language.fit_languages(docs, F.lit(True))
     return language.keep_languages(docs, model)
 

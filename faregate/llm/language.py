@@ -159,9 +159,13 @@ def fit_languages(documents: DataFrame, train: Column, sample: int = TRAIN_DOCUM
     return train_model(windows, [rows[i][0] for i in owner])
 
 
+def have_letters(texts: pa.Array) -> np.ndarray:
+    return np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+
+
 def name_languages(model: LanguageModel | None, tables: list[np.ndarray], texts: pa.Array) -> dict:
     """The language and score of every text of a batch."""
-    known = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+    known = have_letters(texts)
     if not model or not known.any():
         return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))}
     chances = predict(model, tables, texts)
@@ -181,13 +185,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 
 
 def keep_languages(documents: DataFrame, model: LanguageModel | None, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents with a known language, which their column lang then names; all columns stay."""
+    """The documents with a known language, which their column lang then names; all columns stay.
+
+    Without a model no language can be told, so every text that has a letter stays, and its lang too.
+    """
     tables = model.pair_tables() if model else []
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index("lang")
             for part in slices(batch, "text"):
+                if not model:
+                    yield part.filter(pa.array(have_letters(part.column("text"))))
+                    continue
                 found = name_languages(model, tables, part.column("text"))
                 part = part.set_column(place, batch.schema.field(place), pa.array(found["lang_pred"], batch.schema.field(place).type))
                 sure = [lang != UNKNOWN and s >= least_score for lang, s in zip(found["lang_pred"], found["score"].tolist(), strict=True)]

@@ -23,9 +23,12 @@ from faregate.sources.landed import read_table
 
 PIVOTS = 128
 PLACES = 64
-# Part of each block that is ranked again, and how many vectors at least.
+# Part of each block that is ranked again. Small blocks need a larger part, up to so many vectors
+# for each neighbour wanted, and never fewer than the last number for each.
 RERANKED = 0.2
-LEAST_RERANKED = 1000
+RERANKED_OF_SMALL = 0.6
+MOST_OF_SMALL = 50
+LEAST_EACH = 10
 BLOCK_VECTORS = 1 << 14
 BLOCK_QUERIES = 1 << 11
 
@@ -40,19 +43,21 @@ def _permutations(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(posted.T)
 
 
+def count_reranked(size: int, k: int) -> int:
+    """How many vectors of a block are ranked again exactly for each query."""
+    return min(size, max(LEAST_EACH * k, int(RERANKED * size), min(int(RERANKED_OF_SMALL * size), MOST_OF_SMALL * k)))
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the ids and inner products of its nearest vectors in the block."""
     posted, asked = _permutations(vectors, pivots), _permutations(queries, pivots)
-    least = min(len(ids), max(LEAST_RERANKED, int(RERANKED * len(ids))))
+    least = count_reranked(len(ids), k)
     for i, query_id in enumerate(query_ids.tolist()):
-        if least < len(ids):
-            distance = np.zeros(len(ids), np.int16)
-            for pivot in np.flatnonzero(asked[:, i]):
-                file = posted[pivot]
-                distance += np.abs(file - asked[pivot, i]) - file
-            near = np.flatnonzero(distance <= np.partition(distance, least - 1)[least - 1])  # all of those that tie
-        else:
-            near = np.arange(len(ids))
+        distance = np.zeros(len(ids), np.int16)
+        for pivot in np.flatnonzero(asked[:, i]):
+            file = posted[pivot]
+            distance += np.abs(file - asked[pivot, i]) - file
+        near = np.flatnonzero(distance <= np.partition(distance, least - 1)[least - 1])  # all of those that tie
         near = near[ids[near] != query_id]
         scores = np.einsum("ij,j->i", vectors[near], queries[i])
         best = np.lexsort((ids[near], -scores))[:k] if len(near) <= 4 * k else _best(ids[near], scores, k)

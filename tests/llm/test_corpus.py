@@ -69,6 +69,19 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_small_blocks_are_searched_by_the_index():
+    vectors = np.random.default_rng(4).normal(size=(500, 24))
+    ids, k = np.arange(500), 20
+    pivots = vectors[:128] / np.linalg.norm(vectors[:128], axis=1, keepdims=True)
+    assert k < neighbours.count_reranked(500, k) < 500
+    hits = 0
+    for query, got, _ in neighbours.search_block(ids, vectors, ids[::20], vectors[::20], pivots, k):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:k]) & set(got.tolist()))
+    assert hits >= 0.98 * k * 25
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 17), ["a", "b", "c", None][i % 7 % 4]) for i in range(4000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -70,6 +70,15 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return top[np.lexsort((ids[top], -scores[top]))][:k]
 
 
+def choose_pivots(vectors: DataFrame) -> np.ndarray:
+    """Up to PIVOTS different vectors (column vector), drawn by a hash, at length 1. Copies count once: they would see nothing new."""
+    hashed = vectors.select("vector", F.xxhash64("vector").alias("h"))
+    drawn = hashed.select("h").distinct().orderBy("h").limit(PIVOTS)
+    sample = hashed.join(F.broadcast(drawn), "h").groupBy("h").agg(F.first("vector").alias("vector")).orderBy("h")
+    pivots = np.array([r["vector"] for r in sample.collect()])
+    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+
+
 def _blocks(vectors: DataFrame, count: int) -> DataFrame:
     """Gather vectors in ``count`` blocks of about equal size, one row each."""
 
@@ -98,10 +107,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20) ->
         return spark.createDataFrame([], schema)
     width = sizes["n"]
     usable = usable.where(F.size("vector") == width)
-    # Few rows, each another vector: copies would see nothing new.
-    sample = usable.select("vector", F.xxhash64("vector").alias("h")).orderBy("h").limit(20 * PIVOTS).dropDuplicates(["h"]).orderBy("h").limit(PIVOTS)
-    pivots = np.array([r["vector"] for r in sample.collect()])
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = choose_pivots(usable)
     blocks = -(-sizes["vectors"] // BLOCK_VECTORS)
     query_blocks = -(-sizes["queries"] // BLOCK_QUERIES)
 

@@ -82,6 +82,14 @@ def test_small_blocks_are_searched_by_the_index():
     assert hits >= 0.98 * k * 25
 
 
+def test_pivots_differ_however_many_copies_there_are(spark):
+    table = spark.range(200).select(F.array(F.col("id") + 1.0, F.lit(1.0)).alias("vector"))
+    first = table.orderBy(F.xxhash64("vector")).limit(1)
+    copies = first.crossJoin(spark.range(3000)).select("vector")
+    pivots = neighbours.choose_pivots(table.unionAll(copies))
+    assert len(np.unique(pivots, axis=0)) == neighbours.PIVOTS
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 17), ["a", "b", "c", None][i % 7 % 4]) for i in range(4000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -10,7 +10,6 @@ pairs, so a filter costs one lookup for two bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,7 +40,6 @@ _CLASS[[0x20, *range(0x09, 0x0E)]] = 1
 _CLASS[48:58] = 3
 _CLASS[65:91] = _CLASS[97:123] = np.arange(4, 30)
 _CLASS[128:] = 30 + np.arange(128) % 34
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -160,7 +158,7 @@ def fit_languages(documents: DataFrame, train: Column, sample: int = TRAIN_DOCUM
 
 
 def have_letters(texts: pa.Array) -> np.ndarray:
-    return np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+    return np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
 
 
 def name_languages(model: LanguageModel | None, tables: list[np.ndarray], texts: pa.Array) -> dict:

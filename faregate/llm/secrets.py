@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm.arrow import map_texts
-from faregate.llm.words import slices
+from faregate.llm.words import return_memory, slices
 from faregate.sources.landed import read_table
 
 # Kinds in the order in which spans with the same start are listed.
@@ -152,6 +152,8 @@ def redact_secrets(documents: DataFrame, *ranks_files: str, mark: str = "<secret
             for part in slices(batch, "text"):
                 texts = pa.array([clean(t) for t in part.column(place).to_pylist()], batch.schema.field(place).type)
                 yield part.set_column(place, batch.schema.field(place), texts)
+        _encoding.cache_clear()  # the worker lives on, and the next stage needs the memory
+        return_memory()
 
     return documents.mapInArrow(redact, schema)
 

@@ -127,6 +127,8 @@ def slices(table: pa.Table | pa.RecordBatch, column: str, most_bytes: int = 1 <<
 
 def return_memory() -> None:
     """Give freed memory back to the system: Python workers live on between tasks, beside the executor's heap."""
+    global _powers
+    _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)

@@ -51,8 +51,9 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until every source has its share of the words."""
-    mix = mixing.mix_sources(docs, keep=docs.columns)
-    return mix.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies")))).where("copy > 0").select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    mix = mixing.mix_sources(rows, keep=["row"])
+    return mix.select(F.explode(F.array_repeat("row", F.col("copies")))).select("col.*")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

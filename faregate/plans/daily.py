@@ -211,7 +211,7 @@ def replace_quarantine_days(
     per_day = {r["day"]: int(r["n"]) for r in counts if r["side"] == "new"}
     stale = sorted({r["day"] for r in counts if r["side"] == "stored"} - set(per_day))
     if per_day:
-        overwrite_partitions(quarantine_envelope(failing, source_table, clock), quarantine_path, QUARANTINE_PARTITIONS)
+        overwrite_partitions(quarantine_envelope(failing, source_table, F.col("partition_date"), clock), quarantine_path, QUARANTINE_PARTITIONS)
     empty = spark.createDataFrame([], QUARANTINE_SCHEMA)
     for d in stale:
         overwrite_partition(empty, quarantine_path, ingestion_date=d, source_table=source_table)

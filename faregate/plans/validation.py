@@ -51,8 +51,13 @@ def load_day_of(spark: SparkSession, clock: datetime) -> date:
     return clock.astimezone(tz).date()
 
 
+# Trips and weather are filed under the day they were loaded for, the zone lookup under the day it was loaded on.
+FILED_UNDER = {TRIPS_TABLE: "partition_date", WEATHER_TABLE: "partition_date", ZONES_TABLE: "ingestion_date"}
+
+
 def _run(tagged: DataFrame, source_table: str, clock: datetime, write) -> ValidationReport:
-    counts = counted_write(tagged, is_quarantined(), lambda failing: write(quarantine_envelope(failing, source_table, clock)))
+    day = F.col(FILED_UNDER[source_table])
+    counts = counted_write(tagged, is_quarantined(), lambda failing: write(quarantine_envelope(failing, source_table, day, clock)))
     report = ValidationReport(source_table, counts.input_rows, counts.clean_rows, counts.quarantined_rows, counts.written_rows)
     log.info("validation %s", report)
     return report

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregate.schemas import QUARANTINE_SCHEMA, RAW_TRIPS_SCHEMA, RAW_WEATHER_SCHEMA, RAW_ZONES_SCHEMA
+from faregate.schemas import CLEAN_TRIPS_SCHEMA, QUARANTINE_SCHEMA, RAW_TRIPS_SCHEMA, RAW_WEATHER_SCHEMA, RAW_ZONES_SCHEMA
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_PARTITIONS = ("ingestion_date", "source_table")
+CLEAN_TRIPS_PARTITIONS = ("batch", "partition_date")
 
 
 def run_clock() -> datetime:
@@ -33,7 +34,7 @@ def run_clock() -> datetime:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Locations of the raw and quarantine tables under one root folder."""
+    """Locations of the tables under one root folder."""
 
     root: str
 
@@ -53,6 +54,18 @@ class Warehouse:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine/dq_failures"
 
+    @property
+    def clean_trips(self) -> str:
+        return f"{self.root}/clean/yellow_trips"
+
+    @property
+    def checked_loads(self) -> str:
+        return f"{self.root}/quarantine/checked_loads"
+
+    @property
+    def journal(self) -> str:
+        return f"{self.root}/journal"
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -109,6 +122,10 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, QUARANTINE_SCHEMA)
 
 
+def read_clean_trips(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitioned(spark, path, CLEAN_TRIPS_SCHEMA)
+
+
 def overwrite_partition(rows: DataFrame, table: str, **partition: object) -> None:
     """Make one partition hold exactly ``rows``; no rows clears it.
 

@@ -54,6 +54,15 @@ RAW_TRIPS_COLUMNS = RAW_TRIPS_SCHEMA.fieldNames()
 LANDED_TRIPS_SCHEMA = T.StructType(TRIP_SOURCE_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
 LANDED_TRIPS_COLUMNS = LANDED_TRIPS_SCHEMA.fieldNames()
 
+# clean.yellow_trips: rows that passed, in the batches that brought them.
+CLEAN_TRIPS_SCHEMA = T.StructType(RAW_TRIPS_SCHEMA.fields + [T.StructField("batch", T.StringType())])
+
+# Loads of the raw trip table that a validation has checked.
+CHECKED_LOADS_SCHEMA = T.StructType(
+    LOAD_FIELDS
+    + [T.StructField("run", T.LongType()), T.StructField("rows", T.LongType()), T.StructField("quarantined_rows", T.LongType())]
+)
+
 HOURLY_UNITS_TYPE = T.StructType(
     [
         T.StructField("time", T.StringType()),

@@ -167,7 +167,7 @@ def test_envelope_and_exact_restore(spark):
     df = spark.createDataFrame(rows, RAW_TRIPS_SCHEMA)
     _, bad = split_clean_quarantined(tagged_trips(df))
     clock = dt.datetime(2025, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
-    env = quarantine_envelope(bad, TRIPS_TABLE, clock)
+    env = quarantine_envelope(bad, TRIPS_TABLE, F.col("partition_date"), clock)
     out = env.collect()
     assert {r["ingestion_date"] for r in out} == {dt.date(2025, 1, 1)}
     assert {r["source_table"] for r in out} == {TRIPS_TABLE}
@@ -182,14 +182,11 @@ def test_envelope_and_exact_restore(spark):
     assert second["failure_reason"] == "; ".join([REASON["T2"], REASON["T3"]])
 
 
-def test_envelope_date_source(spark):
+def test_envelope_files_rows_under_the_given_day(spark):
     clock = dt.datetime(2025, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
-    with_pd = spark.createDataFrame([(dt.date(2025, 1, 5), ["x"])], "partition_date date, dq_failures array<string>")
-    with_ing = spark.createDataFrame([(dt.datetime(2025, 1, 6, 3, 0), ["x"])], "ingestion_date timestamp, dq_failures array<string>")
-    neither = spark.createDataFrame([(1, ["x"])], "a int, dq_failures array<string>")
-    assert quarantine_envelope(with_pd, "t", clock).first()["ingestion_date"] == dt.date(2025, 1, 5)
-    assert quarantine_envelope(with_ing, "t", clock).first()["ingestion_date"] == dt.date(2025, 1, 6)
-    assert quarantine_envelope(neither, "t", clock).first()["ingestion_date"] is None
+    rows = spark.createDataFrame([(dt.datetime(2025, 1, 6, 23, 59), ["x"])], "loaded timestamp, dq_failures array<string>")
+    assert quarantine_envelope(rows, "t", F.col("loaded"), clock).first()["ingestion_date"] == dt.date(2025, 1, 6)
+    assert quarantine_envelope(rows, "t", F.lit(None), clock).first()["ingestion_date"] is None
 
 
 def test_tagging_plan_has_no_python_and_no_shuffle(spark):

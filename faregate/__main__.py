@@ -1,9 +1,14 @@
-"""Command line: run the daily job, a backfill, or any report over a folder of landed tables.
+"""Command line: load source files, run the daily job or a backfill, mend the warehouse, and write reports.
 
+    python -m faregate load     --files DIR --tables DIR [--whole-files]
     python -m faregate daily    --tables DIR --warehouse DIR --date 2025-01-01 [--task trips]
     python -m faregate backfill --tables DIR --warehouse DIR --first 2025-01-01 --last 2025-01-31
     python -m faregate validate --warehouse DIR --since 2025-01-01 [--task validate_weather]
+    python -m faregate validate --warehouse DIR --new-loads
+    python -m faregate refresh  --tables DIR --warehouse DIR --first 2025-01-01 --last 2025-01-31
+    python -m faregate release  --warehouse DIR --waive T2
     python -m faregate report   --tables DIR --name daily_zone_pickups --out DIR [--format parquet]
+    python -m faregate reports  --tables DIR --out DIR [--names daily_zone_pickups permit_events]
 
 The session comes from ``spark-submit`` when run on a cluster (its
 ``spark.checkpoint.dir`` must name a shared folder); run directly, a local
@@ -17,74 +22,11 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from faregate.operators import (
-    approx,
-    exploration,
-    graph,
-    models,
-    permits,
-    pois,
-    quality_reports,
-    raw_history,
-    trip_reports,
-    weather,
-)
-from faregate.plans import curated, daily, landing, validation
+from faregate.plans import daily, landing, new_loads, refresh, release, reports, source_files, validation
 from faregate.plans.warehouse import Warehouse, read_raw_trips, read_raw_weather, read_raw_zones
 from faregate.session import local_session
 from faregate.sources import landed
 
-REPORTS = {
-    "quarantine_reason_counts": quality_reports.run_quarantine_reason_counts,
-    "rule_failure_counts": quality_reports.run_rule_failure_counts,
-    "quarantine_restore_trips": quality_reports.run_quarantine_restore_trips,
-    "quarantine_rate_by_zone": quality_reports.run_quarantine_rate_by_zone,
-    "weather_quarantine_reason_counts": quality_reports.run_weather_quarantine_reason_counts,
-    "partition_load_history": raw_history.run_partition_load_history,
-    "profile_columns": exploration.run_profile_columns,
-    "null_profile_by_month": exploration.run_null_profile_by_month,
-    "filter_any_null": exploration.run_filter_any_null,
-    "filter_positive_trips": exploration.run_filter_positive_trips,
-    "filter_negative_fares": exploration.run_filter_negative_fares,
-    "fare_iqr": exploration.run_fare_iqr,
-    "fare_outliers_iqr": exploration.run_fare_outliers_iqr,
-    "fare_quartiles_by_day": exploration.run_fare_quartiles_by_day,
-    "preview_rows": exploration.run_preview_rows,
-    "late_trip_rows": exploration.run_late_trip_rows,
-    "duplicate_trip_rows": exploration.run_duplicate_trip_rows,
-    "conform_trips_schema": exploration.run_conform_trips_schema,
-    "sample_trips": exploration.run_sample_trips,
-    "trips_with_zones": trip_reports.run_trips_with_zones,
-    "daily_zone_pickups": trip_reports.run_daily_zone_pickups,
-    "zone_pair_flows": trip_reports.run_zone_pair_flows,
-    "airport_trips_daily": trip_reports.run_airport_trips_daily,
-    "trip_duration_percentiles": trip_reports.run_trip_duration_percentiles,
-    "payment_mix_daily": trip_reports.run_payment_mix_daily,
-    "tip_rate_by_borough": trip_reports.run_tip_rate_by_borough,
-    "vendor_daily_revenue": trip_reports.run_vendor_daily_revenue,
-    "zone_lookup_gaps": trip_reports.run_zone_lookup_gaps,
-    "hourly_trips_weather": trip_reports.run_hourly_trips_weather,
-    "curated_weather_hours": curated.run_curated_weather_hours,
-    "curated_trips": curated.run_curated_trips,
-    "borough_daily_mart": curated.run_borough_daily_mart,
-    "weather_doc_coverage": weather.run_weather_doc_coverage,
-    "weather_doc_duplicates": weather.run_weather_doc_duplicates,
-    "weather_daily_summary": weather.run_weather_daily_summary,
-    "permit_events": permits.run_permit_events,
-    "permits_by_day_borough": permits.run_permits_by_day_borough,
-    "trips_during_permits": permits.run_trips_during_permits,
-    "flatten_pois": pois.run_flatten_pois,
-    "pois_by_area_kind": pois.run_pois_by_area_kind,
-    "approx_fare_quartiles": approx.run_approx_fare_quartiles,
-    "approx_distinct_zone_pairs_daily": approx.run_approx_distinct_zone_pairs_daily,
-    "approx_top_pickup_zones": approx.run_approx_top_pickup_zones,
-    "zone_flow_rank": graph.run_zone_flow_rank,
-    "fare_model": models.run_fare_model,
-    "trip_anomaly_scores": models.run_trip_anomaly_scores,
-    "demand_forecast_zone_hour": models.run_demand_forecast_zone_hour,
-}
-
-
 def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
     return active if active is not None else local_session()
@@ -93,6 +35,10 @@ def _session() -> SparkSession:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="faregate")
     sub = parser.add_subparsers(dest="command", required=True)
+    f = sub.add_parser("load", help="load a folder of downloaded source files into new landing tables")
+    f.add_argument("--files", required=True)
+    f.add_argument("--tables", required=True)
+    f.add_argument("--whole-files", action="store_true", help="each JSON file is one document, on however many lines")
     d = sub.add_parser("daily", help="load, validate and quarantine one date")
     d.add_argument("--tables", required=True)
     d.add_argument("--warehouse", required=True)
@@ -106,20 +52,49 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--chunk-days", type=int, default=daily.DEFAULT_CHUNK_DAYS)
     v = sub.add_parser("validate", help="validate tables already loaded, from a date on, and append the failures to quarantine")
     v.add_argument("--warehouse", required=True)
-    v.add_argument("--since", required=True)
+    which = v.add_mutually_exclusive_group(required=True)
+    which.add_argument("--since")
+    which.add_argument("--new-loads", action="store_true", help="only trip loads that no run with this option has checked")
     v.add_argument("--task", default=None, choices=validation.SINCE_TASKS)
+    c = sub.add_parser("refresh", help="reload the days whose source rows changed")
+    c.add_argument("--tables", required=True)
+    c.add_argument("--warehouse", required=True)
+    c.add_argument("--first", required=True)
+    c.add_argument("--last", required=True)
+    q = sub.add_parser("release", help="move trips that fail only waived rules out of quarantine")
+    q.add_argument("--warehouse", required=True)
+    q.add_argument("--waive", required=True, nargs="+")
+    e = sub.add_parser("reports", help="write several reports as CSV to a new folder")
+    e.add_argument("--tables", required=True)
+    e.add_argument("--out", required=True)
+    e.add_argument("--names", nargs="+", default=reports.DEFAULT_REPORTS)
     r = sub.add_parser("report", help="compute one report and write it to a new folder")
     r.add_argument("--tables", required=True)
-    r.add_argument("--name", required=True, choices=sorted(REPORTS))
+    r.add_argument("--name", required=True, choices=sorted(reports.REPORTS))
     r.add_argument("--out", required=True)
     r.add_argument("--format", default="parquet", choices=landing.EXPORT_FORMATS)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = _session()
     if args.command == "report":
-        landing.export_table(REPORTS[args.name](spark, args.tables), args.out, args.format)
+        landing.export_table(reports.REPORTS[args.name](spark, args.tables), args.out, args.format)
+        return
+    if args.command == "reports":
+        reports.export_reports(spark, args.tables, args.out, args.names).show(truncate=False)
+        return
+    if args.command == "load":
+        source_files.load_source_folder(spark, args.files, args.tables, args.whole_files).show(truncate=False)
         return
     wh = Warehouse(args.warehouse)
+    if args.command == "release":
+        print(f"released {release.release_trips(spark, wh, args.waive).count()} trips")
+        return
+    if args.command == "refresh":
+        refresh.refresh_days(spark, landed.yellow_trips(spark, args.tables), wh.raw_trips, args.first, args.last).show(1000, truncate=False)
+        return
+    if args.command == "validate" and args.new_loads:
+        print(f"checked {new_loads.validate_new_loads(spark, read_raw_trips(spark, wh.raw_trips), wh)} loads")
+        return
     if args.command == "validate":
         raw = (read_raw_trips(spark, wh.raw_trips), read_raw_weather(spark, wh.raw_weather), read_raw_zones(spark, wh.raw_zones))
         print(validation.validate_raw_since(*raw, wh.quarantine, args.since, args.task))

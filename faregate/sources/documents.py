@@ -1,7 +1,8 @@
 """JSON document sources: weather documents, permitted events and points of interest.
 
 Each reader passes an explicit schema, so a missing key is NULL and extra keys
-are dropped; nothing is inferred from the data.
+are dropped; nothing is inferred from the data. A record that isn't JSON, or has a
+value of another type, fails the read: it would otherwise be a row of NULLs.
 """
 
 from __future__ import annotations
@@ -10,14 +11,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregate.functions.timecols import as_date, parse_millis_ntz
 from faregate.schemas import LANDED_WEATHER_SCHEMA, PERMITS_SCHEMA, POI_DOCS_SCHEMA, WEATHER_DOC_SCHEMA
 
 
+def _read_json(spark: SparkSession, path: str, schema: T.StructType, multiline: bool) -> DataFrame:
+    return spark.read.schema(schema).option("multiLine", multiline).option("recursiveFileLookup", True).option("mode", "FAILFAST").json(path)
+
+
 def read_weather_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Weather provider documents, one per file (or per line), keeping the nine keys."""
-    return spark.read.schema(WEATHER_DOC_SCHEMA).option("multiLine", multiline).json(path)
+    return _read_json(spark, path, WEATHER_DOC_SCHEMA, multiline)
 
 
 def weather_docs_for_day(docs: DataFrame, day: date | str) -> DataFrame:
@@ -32,7 +38,7 @@ def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
 
 def read_permits_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Permitted-event records as JSON, text kept as sent."""
-    return spark.read.schema(PERMITS_SCHEMA).option("multiLine", multiline).json(path)
+    return _read_json(spark, path, PERMITS_SCHEMA, multiline)
 
 
 def permits_in_window(permits: DataFrame, first: date | str, last: date | str) -> DataFrame:
@@ -50,4 +56,4 @@ def permits_in_window(permits: DataFrame, first: date | str, last: date | str) -
 
 def read_poi_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Point-of-interest query results: ``area``, ``fetched_at`` and the ``elements`` array."""
-    return spark.read.schema(POI_DOCS_SCHEMA).option("multiLine", multiline).json(path)
+    return _read_json(spark, path, POI_DOCS_SCHEMA, multiline)

@@ -52,7 +52,8 @@ def read_zone_csv(spark: SparkSession, path: str, tokens: Sequence[str] = MISSIN
     """Read the quoted lookup CSV with its header, tokens read as missing.
 
     The schema is given, so nothing is inferred; quoted empty strings stay
-    empty strings until the token step makes them NULL.
+    empty strings until the token step makes them NULL. Quoted text may hold line
+    breaks. Another header or a broken row fails the read.
     """
     raw = (
         spark.read.option("header", True)
@@ -60,6 +61,9 @@ def read_zone_csv(spark: SparkSession, path: str, tokens: Sequence[str] = MISSIN
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("multiLine", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
         .schema(ZONE_SOURCE_SCHEMA)
         .csv(path)
     )

@@ -27,7 +27,7 @@ from faregate.functions.joins import sized_broadcast
 from faregate.session import new_work_dir
 
 # Levels between a node row and its parent. A task hashes up to two to this power of nodes at once.
-HEIGHT = 16
+HEIGHT = 12
 # Node rows copied to every executor, about 600 bytes each; more are joined by a shuffle.
 MOST_BROADCAST = 100_000
 

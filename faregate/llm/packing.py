@@ -159,7 +159,7 @@ def pack_documents(
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields)
 
         for batch in batches:
-            for part in slices(batch, "text", 1 << 21):
+            for part in slices(batch, "text", 1 << 19):
                 ids, counts = tokenizer.encode(part.column("text"))
                 ends = np.cumsum(counts)
                 for doc_id, n, end in zip(part.column("doc_id").to_pylist(), counts.tolist(), ends.tolist(), strict=True):

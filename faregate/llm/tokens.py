@@ -13,6 +13,8 @@ from faregate.llm.words import words_of
 
 # Words that a worker remembers before it starts afresh; about 100 bytes each.
 REMEMBERED_WORDS = 500_000
+# Words encoded in one call; the tokenizer's own records take some hundred bytes for each.
+WORDS_AT_ONCE = 10_000
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -80,7 +82,9 @@ class WordTokenizer:
             at[which[::-1]] = np.arange(len(which))[::-1]  # where each distinct word stands first
             data = words.data.tobytes()
             spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)
-            ids, lengths = self._encode([data[a:b].decode() for a, b in spans])
+            found = [data[a:b].decode() for a, b in spans]
+            parts = [self._encode(found[i : i + WORDS_AT_ONCE]) for i in range(0, len(found), WORDS_AT_ONCE)]
+            ids, lengths = (np.concatenate(p) for p in zip(*parts, strict=True))
             place[new] = len(self.known) + np.arange(len(new))
             self.known = self.known.append(pd.Index(distinct[new]))
             self.place = np.concatenate([self.place, len(self.ids) + np.cumsum(lengths) - lengths])

@@ -18,7 +18,7 @@ from faregate.operators import (
     trip_reports,
     weather,
 )
-from faregate.plans import curated
+from faregate.plans import completeness, curated, neighbour_check
 from faregate.plans.landing import export_table, read_csv_table
 from faregate.session import new_work_dir
 
@@ -54,6 +54,8 @@ REPORTS = {
     "hourly_trips_weather": trip_reports.run_hourly_trips_weather,
     "curated_weather_hours": curated.run_curated_weather_hours,
     "curated_trips": curated.run_curated_trips,
+    "incomplete_trip_days": completeness.run_incomplete_trip_days,
+    "weather_neighbour_check": neighbour_check.run_weather_neighbour_check,
     "borough_daily_mart": curated.run_borough_daily_mart,
     "weather_doc_coverage": weather.run_weather_doc_coverage,
     "weather_doc_duplicates": weather.run_weather_doc_duplicates,

@@ -116,6 +116,11 @@ ZONE_SOURCE_SCHEMA = T.StructType(
 RAW_ZONES_SCHEMA = T.StructType(ZONE_SOURCE_SCHEMA.fields + [T.StructField("ingestion_date", T.TimestampType())])
 RAW_ZONES_COLUMNS = RAW_ZONES_SCHEMA.fieldNames()
 
+# Versions of the zone lookup's rows, as they stood after the load of a day.
+ZONE_HISTORY_SCHEMA = T.StructType(
+    ZONE_SOURCE_SCHEMA.fields + [T.StructField(name, T.DateType()) for name in ("valid_from", "valid_to", "load_day")]
+)
+
 # quarantine.dq_failures: one row per rejected record of any source.
 QUARANTINE_SCHEMA = T.StructType(
     [

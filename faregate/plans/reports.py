@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregate.operators import (
     approx,
+    dependencies,
     exploration,
     graph,
     models,
@@ -18,7 +19,7 @@ from faregate.operators import (
     trip_reports,
     weather,
 )
-from faregate.plans import completeness, curated, neighbour_check
+from faregate.plans import completeness, curated, neighbour_check, profiles
 from faregate.plans.landing import export_table, read_csv_table
 from faregate.session import new_work_dir
 
@@ -54,6 +55,8 @@ REPORTS = {
     "hourly_trips_weather": trip_reports.run_hourly_trips_weather,
     "curated_weather_hours": curated.run_curated_weather_hours,
     "curated_trips": curated.run_curated_trips,
+    "profile_trip_range": profiles.run_profile_trip_range,
+    "column_dependencies": dependencies.run_column_dependencies,
     "incomplete_trip_days": completeness.run_incomplete_trip_days,
     "weather_neighbour_check": neighbour_check.run_weather_neighbour_check,
     "borough_daily_mart": curated.run_borough_daily_mart,

@@ -167,6 +167,7 @@ def pack_documents(
                     gathered += n + 1
                 if gathered >= BLOCK_TOKENS:
                     yield from flush(last=False)
+            batch = part = None  # or this batch would be held until the next one is there
         yield from flush(last=True)
 
     narrow = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from faregate.llm.words import words_of
 
 # Words that a worker remembers before it starts afresh; about 100 bytes each.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 # Words encoded in one call; the tokenizer's own records take some hundred bytes for each.
 WORDS_AT_ONCE = 10_000
 

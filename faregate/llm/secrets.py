@@ -2,8 +2,9 @@
 
 A vocabulary learned from prose and code spends about one token on four letters of
 either, but on one or two of a random string. So a long run of key characters that
-has few characters per token was not written by a person. Digests, UUIDs and
-identifiers made of words are long and random-looking too, and are left out first.
+has few characters per token was not written by a person. Digests, UUIDs,
+gene and protein sequences and identifiers made of words are long and random-looking
+too, and are left out first.
 Where words stand before or after a random string, as in a path, they are cut off.
 
 A vocabulary of one language finds long words of another nearly as hard to shorten as
@@ -13,9 +14,11 @@ random letters. So several can be given, and a string is random if none shortens
 from __future__ import annotations
 
 import base64
+import math
 import os
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -45,6 +48,9 @@ DIGEST = re.compile(
     r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![0-9A-Za-z])"
 )
+# Genes and proteins, by the letters of their parts.
+SEQUENCE = re.compile(r"(?<![0-9A-Za-z])(?:[ACDEFGHIKLMNPQRSTVWY]{20,}|[ACGTUN]{20,}|[acgtun]{20,})(?![0-9A-Za-z])")
+NUMBER = re.compile(r"(?<![0-9A-Za-z])[0-9]+(?![0-9A-Za-z])")
 # Words or numbers joined by marks, as in file names, slugs and code.
 WORDS = re.compile(r"[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*")
 ALPHABET = string.ascii_lowercase * 2 + string.digits + "+/"
@@ -72,6 +78,13 @@ def is_short_on_characters(words: list[str], ranks: tuple[bytes, ...]) -> bool:
     return all(size < MOST_CHARS_PER_TOKEN * sum(len(_encoding(r).encode_ordinary(w)) for w in words) for r in ranks)
 
 
+def repeats_letters(letters: str) -> bool:
+    """Whether equal letters meet far more often than in a random string, as they do in words of any language."""
+    pairs = math.comb(len(letters), 2)
+    equal = sum(math.comb(n, 2) for n in Counter(letters.lower()).values())
+    return equal > pairs / 26 + 4 * math.sqrt(pairs * 25) / 26
+
+
 def is_random(run: str, ranks: tuple[bytes, ...]) -> bool:
     """Whether a run of key characters is short on characters per token.
 
@@ -83,7 +96,7 @@ def is_random(run: str, ranks: tuple[bytes, ...]) -> bool:
     if not WORDS.fullmatch(run):
         return is_short_on_characters([run], ranks)
     words = [w for w in LETTERS.findall(run) if all(len(_encoding(r).encode_ordinary(w)) > 1 for r in ranks)]
-    return sum(map(len, words)) >= LEAST_RUN and is_short_on_characters(words, ranks)
+    return sum(map(len, words)) >= LEAST_RUN and is_short_on_characters(words, ranks) and not repeats_letters("".join(words))
 
 
 def random_parts(run: str, ranks: tuple[bytes, ...]) -> Iterator[tuple[int, int]]:
@@ -107,7 +120,7 @@ def find_secrets(text: str | None, *ranks: bytes) -> list[tuple[int, int, int]]:
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     rest, at = [], 0
-    for start, end in sorted([*((a, b) for a, _, b in found), *(m.span() for m in DIGEST.finditer(text))]):
+    for start, end in sorted([*((a, b) for a, _, b in found), *(m.span() for known in (DIGEST, SEQUENCE) for m in known.finditer(text))]):
         if end > at:
             rest += [text[at:start], " " * (end - max(at, start))]
             at = end
@@ -116,6 +129,11 @@ def find_secrets(text: str | None, *ranks: bytes) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def is_harmless(text: str, start: int, end: int) -> bool:
+    """Whether a hexadecimal string is a checksum, a commit id or a plain number."""
+    return any((m := known.match(text, start)) and m.end() == end for known in (DIGEST, NUMBER))
+
+
 def scan_secrets(documents: DataFrame, *ranks_files: str) -> DataFrame:
     """Secrets in the whole text of every document (columns doc_id and text): ``spans`` of kind, start and end.
 
@@ -134,13 +152,19 @@ def scan_secrets(documents: DataFrame, *ranks_files: str) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, *ranks_files: str, mark: str = "<secret>") -> DataFrame:
-    """The documents with every secret in their texts replaced by a mark; other columns stay as they are."""
+    """The documents with every secret in their texts replaced by a mark; other columns stay as they are.
+
+    Checksums, commit ids and plain numbers stay too, unless they are assigned to a
+    password or the like. A null or empty text stays as it is, and so do repeated rows.
+    """
     ranks = [Path(f).read_bytes() for f in ranks_files]
     schema = documents.schema
 
     def clean(text: str | None) -> str | None:
         out, at = [], 0
-        for start, _, end in find_secrets(text, *ranks):
+        for start, kind, end in find_secrets(text, *ranks):
+            if KINDS[kind] == "hex" and is_harmless(text, start, end):
+                continue
             if start >= at:
                 out += [text[at:start], mark]
             at = max(at, end)

@@ -6,6 +6,9 @@ that quotes a notice puts many votes on one diagonal, or on a few neighbours whe
 words were added or left out. Neighbours are merged, and a notice counts as found
 when enough of its word runs stand within a span about as long as the notice.
 Short phrases are notices of one word run, so every place counts by itself.
+
+Many notices begin alike or differ in a word. Where notices overlap, they are readings
+of one passage, and the one with the most word runs found there counts.
 """
 
 from __future__ import annotations
@@ -20,6 +23,23 @@ from faregate.sources.landed import read_table
 # Label by phrase. Phrases of two or three words, in lower case.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# What follows "creative commons attribution" in a licence's name, with the spellings in use.
+CREATIVE_COMMONS = {
+    "": "cc-by",
+    "sharealike": "cc-by-sa",
+    "share alike": "cc-by-sa",
+    "noderivatives": "cc-by-nd",
+    "noderivs": "cc-by-nd",
+    "no derivative works": "cc-by-nd",
+    "noncommercial": "cc-by-nc",
+    "non commercial": "cc-by-nc",
+    "noncommercial sharealike": "cc-by-nc-sa",
+    "noncommercial share alike": "cc-by-nc-sa",
+    "non commercial share alike": "cc-by-nc-sa",
+    "noncommercial noderivatives": "cc-by-nc-nd",
+    "noncommercial noderivs": "cc-by-nc-nd",
+    "noncommercial no derivative works": "cc-by-nc-nd",
+}
 # Notices as licences ask for them, in lower case and without marks. A label may have several.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
@@ -28,13 +48,20 @@ NOTICES = {
     "with the license": "apache-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted provided that "
     "the following conditions are met": "bsd",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation": "gpl",
+    "free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+    "published by the free software foundation": "gpl",
+    "free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+    "published by the free software foundation": "lgpl",
+    "free software you can redistribute it and or modify it under the terms of the gnu affero general public license as "
+    "published by the free software foundation": "agpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "has waived all copyright and related or neighboring rights to": "cc0",
+    "cc0 1 0 universal": "cc0",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
-    "this work is licensed under a creative commons attribution": "cc-by",
     "released under the mit license": "mit",
     "licensed under the apache license": "apache-2.0",
-}
+} | {f"creative commons attribution {name}".strip(): label for name, label in CREATIVE_COMMONS.items()}
 FOUND_SHARE = 0.7
 # Words added or left out that may lie between two diagonals of one notice.
 DRIFT = 3
@@ -113,6 +140,17 @@ def find_notices(
         .withColumn("share", F.col("votes") / F.col("grams"))
         .where((F.col("share") >= FOUND_SHARE) & (F.col("last") - F.col("first") < F.col("grams") + 4 * DRIFT))
     )
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("first", "last", "template")
+    reached = F.max(F.when(~F.col("base"), F.col("last"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = ~F.col("base") & F.coalesce(F.col("first") > reached, F.lit(True))
+    passage = Window.partitionBy("doc_id", "text_hash", "passage")
+    weight = F.struct("votes", "share")
+    found = (
+        found.withColumn("begins", begins.cast("int"))
+        .withColumn("passage", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("best", F.max(F.when(~F.col("base"), weight)).over(passage))
+        .where(F.col("base") | (weight == F.col("best")))
+    )
     span = F.struct("first", "last", "label", "base", "share")
     return found.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 

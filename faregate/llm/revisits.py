@@ -20,12 +20,35 @@ PERMITTED_HEADERS = ("cache-control", "content-location", "date", "etag", "expir
 SLOT_SECONDS = 6 * 3600
 
 
+def plain_escapes(address: Column) -> Column:
+    """Percent-escapes of letters, digits and ``-._~`` as themselves, all others with capital digits."""
+
+    def read(part: Column, i: Column) -> Column:
+        digits = F.upper(F.left(part, F.lit(2)))
+        letter = F.char(F.conv(digits, 16, 10).cast("int"))
+        start = F.when(letter.rlike("^[A-Za-z0-9._~-]$"), letter).otherwise(F.concat(F.lit("%"), digits))
+        escaped = F.concat(start, F.substring(part, 3, 1 << 30))
+        return F.when(i == 0, part).when(part.rlike("^[0-9A-Fa-f]{2}"), escaped).otherwise(F.concat(F.lit("%"), part))
+
+    return F.when(F.contains(address, F.lit("%")), F.array_join(F.transform(F.split(address, "%"), read), "")).otherwise(address)
+
+
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments followed."""
+    step = lambda done, s: (
+        F.when(s == ".", done).when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(s)))
+    )
+    parts = F.split(path, "/")
+    followed = F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.slice(parts, 1, 1), step)
+    return F.when(F.contains(path, F.lit("/.")), F.array_join(followed, "/")).otherwise(path)
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for addresses of the same page: no scheme, ``www.``, default port, fragment or closing slash,
-    the host in lower case, the query's parts in order."""
-    address = F.regexp_replace(F.trim(url), "(?i)^[a-z][a-z0-9+.-]*://|#.*$", "")
+    no needless percent-escapes or dot segments, the host in lower case, the query's parts in order."""
+    address = plain_escapes(F.regexp_replace(F.trim(url), "(?i)^[a-z][a-z0-9+.-]*://|#.*$", ""))
     host = F.regexp_replace(F.lower(F.regexp_extract(address, "^[^/?]*", 0)), "^www\\.|:(80|443)$", "")
-    path = F.regexp_replace(F.regexp_extract(address, "^[^/?]*([^?]*)", 1), "/+$", "")
+    path = F.regexp_replace(without_dots(F.regexp_extract(address, "^[^/?]*([^?]*)", 1)), "/+$", "")
     query = F.array_join(F.array_sort(F.split(F.regexp_extract(address, "\\?(.*)$", 1), "&")), "&")
     return F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
@@ -45,20 +68,23 @@ def resolve_revisits(captures: DataFrame, slot_seconds: int = SLOT_SECONDS) -> D
     resolved alike.
     """
     response = F.when(
-        (F.col("kind") == "response") & (F.col("status") == 200),
+        (F.col("kind") == "response") & (F.col("status") == 200) & F.col("micros").isNotNull(),
         F.struct("micros", "record_id", "digest", F.array_sort(F.map_entries("headers")).alias("headers")),
     )
     placed = captures.select(
         "record_id", canonical_url(F.col("url")).alias("page"), "captured_at", "kind", "digest", "headers", "status", F.unix_micros("captured_at").alias("micros")
-    ).withColumn("slot", F.floor(F.col("micros") / (slot_seconds * 1_000_000)))
-    placed = placed.withColumn("response", response)
+    )
+    # Rows that can't be placed meet no response; a slot of their own each keeps them out of one task.
+    can_place = F.col("page").isNotNull() & F.col("micros").isNotNull()
+    slot = F.when(can_place, F.floor(F.col("micros") / (slot_seconds * 1_000_000))).otherwise(F.xxhash64("record_id"))
+    placed = placed.withColumn("slot", slot).withColumn("response", response)
     in_slot = Window.partitionBy("page", "slot").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("page").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = placed.groupBy("page", "slot").agg(F.max("response").alias("last")).withColumn("carried", F.max("last").over(before)).drop("last")
-    slots = slots.where("carried IS NOT NULL AND page IS NOT NULL AND slot IS NOT NULL")
+    slots = placed.where(can_place).groupBy("page", "slot").agg(F.max("response").alias("last")).withColumn("carried", F.max("last").over(before)).drop("last")
+    slots = slots.where("carried IS NOT NULL")
     known = placed.withColumn("latest", F.max("response").over(in_slot)).where("kind = 'revisit'").drop("response")
     joined = known.join(slots, ["page", "slot"], "left").withColumn(
-        "found", F.when(F.col("page").isNotNull() & F.col("micros").isNotNull(), F.coalesce("latest", "carried"))
+        "found", F.when(can_place, F.coalesce("latest", "carried"))
     )
     theirs = F.map_from_entries("found.headers")
     same = F.coalesce(

@@ -127,3 +127,33 @@ def test_revisits_take_the_latest_earlier_response(spark):
         2: ("resolved", 1), 4: ("resolved", 1), 5: ("changed", None), 6: ("missing", None), 7: ("missing", None),
     }
     assert found[2]["headers"] == {"etag": "1", "date": "later", "server": "x"}
+
+
+def test_addresses_of_one_page(spark):
+    same = ["http://a.example/x/y?q=1", "https://www.A.example:443/%78/./y/?%71=1#end", "a.example/z/../x/y?q=1", "a.example/../x/b/%2e%2E/y?q=1"]
+    other = ["a.example/x%2fy?q=1", "a.example/X/y?q=1", "a.example/x/y%", "a.example/x/.y?q=1", None]
+    rows = spark.createDataFrame([(i, u) for i, u in enumerate(same + other)], "i int, u string")
+    found = [r[0] for r in rows.orderBy("i").select(revisits.canonical_url(F.col("u"))).collect()]
+    assert set(found[:4]) == {"a.example/x/y?q=1"}
+    assert found[4:] == ["a.example/x%2Fy?q=1", "a.example/X/y?q=1", "a.example/x/y%", "a.example/x/.y?q=1", None]
+
+
+def test_revisits_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    draw = lambda values, odd=0.1: None if rng.random() < odd else values[rng.integers(len(values))]
+    start = dt.datetime(2025, 1, 1)
+    times = [start + dt.timedelta(hours=int(h)) for h in range(60)]
+    rows = [
+        (i, draw(["a.example/1", "a.example/2", "b.example"]), draw(times), str(rng.choice(["response", "revisit"])), int(rng.choice([200, 404])), draw(["d1", "d2"]), None)
+        for i in range(400)
+    ]
+    schema = "record_id long, url string, captured_at timestamp, kind string, status int, digest string, headers map<string,string>"
+    found = {r["record_id"]: (r["outcome"], r["response_id"]) for r in revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
+    expected = {}
+    for i, url, at, kind, _, digest, _ in rows:
+        if kind == "revisit":
+            earlier = [(r[2], r[0], r[5]) for r in rows if r[3] == "response" and r[4] == 200 and None not in (url, at, r[2]) and r[1] == url and r[2] < at]
+            _, response, theirs = max(earlier, key=lambda e: e[:2], default=(None, None, None))
+            same = digest is not None and digest == theirs
+            expected[i] = ("missing", None) if response is None else ("resolved", response) if same else ("changed", None)
+    assert found == expected

@@ -29,7 +29,6 @@ from faregate.sources.landed import read_table
 THRESHOLD = 0.7
 # Labelled documents that the lexicon is learned from, for each label.
 TRAIN_DOCUMENTS = 8000
-MOST_TERMS = 400
 LEAST_USES = 4
 LEAST_PRECISION = 0.95
 STEMS = (5, 6, 7)
@@ -39,7 +38,15 @@ FUZZY_FROM = 5
 UNSEEN_WEIGHT = 0.8
 QUOTED_SHARE = 0.4
 NEAR_WORDS = 12
-REPORTING = ("said", "says", "wrote", "writes", "called", "quote", "quoted", "quotes")
+# Verbs of reporting in English, German, French and Spanish.
+REPORTING = (
+    "said", "says", "wrote", "writes", "called", "quote", "quoted", "quotes",
+    "sagte", "sagt", "schrieb", "schreibt", "nannte", "zitierte", "zitiert",
+    "dit", "disait", "écrit", "écrivait", "appelé", "cite", "cité",
+    "dijo", "dice", "escribió", "escribe", "llamó", "citó", "cita",
+)
+# What separates words: ASCII but letters and digits, Latin-1 signs, and typographic marks.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F\u0080-\u00BF\u2000-\u203F]+"
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(0x80, 0x100)]] = True
@@ -49,8 +56,12 @@ _LOWER[65:91] += 32
 
 @dataclass
 class Automaton:
-    """Steps from state and byte to state; 0 is the dead end, 1 the start. Per state, the term and edits of a word that ends there."""
+    """Steps from state and letter to state; 0 is the dead end, 1 the start. Per state, the term and edits of a word that ends there.
 
+    Bytes that no term has share letter 0.
+    """
+
+    letter: np.ndarray
     step: np.ndarray
     term: np.ndarray
     edits: np.ndarray
@@ -84,12 +95,12 @@ def build_automaton(terms: list[str]) -> Automaton:
         return frozenset((n, e) for n, e in every if not e or (n, 0) not in every)
 
     letters = sorted({byte for node in trie for byte in node})
-    other = next(b for b in range(256) if b not in set(letters))
+    other = -1  # any byte that no term has
     start = closed({(0, 0)})
-    numbers, queue, steps = {frozenset(): 0, start: 1}, [start], [np.zeros(256, np.int32)]
+    numbers, queue, steps = {frozenset(): 0, start: 1}, [start], [np.zeros(len(letters) + 1, np.int32)]
     for state in queue:
-        row = np.zeros(256, np.int32)
-        for byte in [other, *letters]:
+        row = np.zeros(len(letters) + 1, np.int32)
+        for column, byte in enumerate([other, *letters]):
             after = set()
             for node, edits in state:
                 if node in stems and not edits:
@@ -103,17 +114,16 @@ def build_automaton(terms: list[str]) -> Automaton:
             if found and found not in numbers:
                 numbers[found] = len(numbers)
                 queue.append(found)
-            if byte == other:
-                row[:] = numbers[found]
-            else:
-                row[byte] = numbers[found]
+            row[column] = numbers[found]
         steps.append(row)
     term, edits = np.full(len(numbers), -1, np.int32), np.zeros(len(numbers), np.int8)
     for state, number in numbers.items():
         hits = [(e, ends[n]) for n, e in state if n in ends and (not e or terms[ends[n]][-1] != "*" and len(terms[ends[n]].encode()) >= FUZZY_FROM)]
         if hits:
             edits[number], term[number] = min(hits)
-    return Automaton(np.stack(steps), term, edits)
+    letter = np.zeros(256, np.uint8)
+    letter[letters] = np.arange(1, len(letters) + 1)
+    return Automaton(letter[_LOWER], np.stack(steps), term, edits)
 
 
 @dataclass
@@ -127,10 +137,21 @@ class Matches:
     quoted: np.ndarray
 
 
+def split_marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of UTF-8 text, whether it belongs to a word; and where quotation marks stand."""
+    second, third = np.append(data[1:], 0), np.append(data[2:], [0, 0])[: len(data)]
+    latin, typographic = data == 0xC2, (data == 0xE2) & (second == 0x80)
+    marks = latin | typographic
+    marks[1:] |= marks[:-1].copy()
+    marks[2:] |= typographic[:-2]
+    quotes = (data == 34) | latin & np.isin(second, (0xAB, 0xBB)) | typographic & np.isin(third, (0x9C, 0x9D, 0x9E))
+    return _WORD[data] & ~marks, np.flatnonzero(quotes)
+
+
 def find_terms(automaton: Automaton, reporting: Automaton, texts: pa.Array) -> Matches:
     data, offsets = text_bytes(texts)
     word = np.zeros(len(data) + 2, bool)
-    word[1:-1] = _WORD[data]
+    word[1:-1], quotes = split_marks(data)
     edge = word[1:] != word[:-1]
     edge[offsets] |= word[1:][offsets] & word[:-1][offsets]
     start = np.flatnonzero(edge & word[1:])
@@ -144,7 +165,7 @@ def find_terms(automaton: Automaton, reporting: Automaton, texts: pa.Array) -> M
         state, live = np.ones(len(start), np.int32), np.arange(len(start))
         at = start.copy()
         while len(live):
-            state[live] = table.step[state[live], _LOWER[data[at]]]
+            state[live] = table.step[state[live], table.letter[data[at]]]
             at += 1
             go = (at < end[live]) & (state[live] > 0)
             live, at = live[go], at[go]
@@ -153,8 +174,8 @@ def find_terms(automaton: Automaton, reporting: Automaton, texts: pa.Array) -> M
     state = walk(automaton)
     hits = np.flatnonzero(automaton.term[state] >= 0)
     text = np.searchsorted(first, hits, "right") - 1
-    # Inside quotation marks: an odd number of straight ones before the word, and one more after it, on its line.
-    quotes, feeds = np.flatnonzero(data == 34), np.flatnonzero(data == 10)
+    # Inside quotation marks: an odd number of them before the word, and one more after it, on its line.
+    feeds = np.flatnonzero(data == 10)
     line = np.maximum(offsets[text], np.append(feeds, 0)[np.searchsorted(feeds, start[hits]) - 1] if len(feeds) else 0)
     stop = np.minimum(offsets[text + 1], np.append(feeds, len(data))[np.searchsorted(feeds, start[hits])])
     before = np.searchsorted(quotes, start[hits])
@@ -170,7 +191,7 @@ def _states_of(table: Automaton, data: np.ndarray, start: np.ndarray, end: np.nd
     state = np.ones(len(start), np.int32)
     for i in range(int((end - start).max(initial=0))):
         on = start + i < end
-        state[on] = table.step[state[on], _LOWER[data[start[on] + i]]]
+        state[on] = table.step[state[on], table.letter[data[start[on] + i]]]
     return state
 
 
@@ -207,38 +228,48 @@ def exact_automaton(words: tuple[str, ...]) -> Automaton:
 
 
 def choose_terms(counts: list[tuple[str, int, int]], least: float = LEAST_USES) -> list[str]:
-    """The lexicon, from terms with their toxic and clean uses: up to MOST_TERMS words, then as many beginnings.
+    """The lexicon, from terms with their toxic and clean uses: all words, then beginnings.
 
     Only words are found misspelled, so a beginning never takes the place of one. It is
     added where the uses that the chosen words leave over would make it a term by themselves.
     """
     by_use = sorted(counts, key=lambda c: (-c[1], -len(c[0]), c[0]))
-    words = [c for c in by_use if c[0][-1] != "*"][:MOST_TERMS]
+    words = [c for c in by_use if c[0][-1] != "*"]
+    known: dict[str, tuple[int, int]] = {}  # uses of the words that a beginning stands for
+    for word, toxic, clean in words:
+        for n in range(1, len(word)):
+            before = known.get(word[:n], (0, 0))
+            known[word[:n]] = before[0] + toxic, before[1] + clean
     left = []
     for stem, toxic, clean in by_use:
         if stem[-1] == "*":
-            known = [c for c in words if len(c[0]) >= len(stem) and c[0].startswith(stem[:-1])]
-            toxic, clean = toxic - sum(c[1] for c in known), clean - sum(c[2] for c in known)
+            of_words = known.get(stem[:-1], (0, 0))
+            toxic, clean = toxic - of_words[0], clean - of_words[1]
             if toxic >= least and toxic >= LEAST_PRECISION * (toxic + clean):
                 left.append((-toxic, -len(stem), stem[:-1]))
-    stems: list[str] = []
+    stems: dict[str, None] = {}
+    begun: set[str] = set()  # the chosen beginnings' own beginnings
     for _, _, stem in sorted(left):
-        if len(stems) < MOST_TERMS and not any(stem.startswith(s) or s.startswith(stem) for s in stems):
-            stems.append(stem)
+        shorter = {stem[:n] for n in range(1, len(stem) + 1)}
+        if stem not in begun and shorter.isdisjoint(stems):
+            stems[stem] = None
+            begun |= shorter
     return [c[0] for c in words] + [f"{s}*" for s in stems]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = TRAIN_DOCUMENTS) -> ToxicityModel:
     """Learn a lexicon and its weights from labels (doc_id, toxic) and the documents they name.
 
-    Of each label at most ``sample`` documents take part, chosen by a hash of doc_id.
+    Of each label at most ``sample`` documents take part, chosen by a hash of doc_id;
+    every term that tells toxic from clean among them is kept. Repeated documents say
+    nothing new. Without labels or documents the lexicon is empty and all texts score 0.
     """
     labelled = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     drawn = [labelled.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id")).limit(sample) for v in (0, 1)]
     bounded = F.broadcast(drawn[0].unionAll(drawn[1]))  # twice the sample at most
     known = documents.select("doc_id", "text").join(bounded, "doc_id")
     # A term counts once for every word that it follows: copies of a document say nothing new.
-    w = F.split(F.lower("text"), "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
+    w = F.split(F.lower("text"), BETWEEN_WORDS)
     pairs = known.select("toxic", w.alias("w")).select("toxic", F.explode(F.arrays_zip("w", F.concat(F.array(F.lit("")), "w").alias("before"))).alias("p"))
     pairs = pairs.select("toxic", F.col("p.w").alias("word"), F.xxhash64("p.before").alias("before")).where(F.length("word").between(3, 40)).distinct()
     stems = [F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEMS]
@@ -253,7 +284,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = TRAIN_DO
     # So many toxic uses and hardly a clean one are more than any of all these terms should have by chance.
     least = max(LEAST_USES, math.log(counts.count() + 1) / -math.log(min(max(share, 0.01), 0.7)))
     found = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + F.col("clean"))))
-    terms = choose_terms([(r["term"], r["toxic"], r["clean"]) for r in found.orderBy(F.desc("toxic"), "term").limit(20 * MOST_TERMS).collect()], least)
+    terms = choose_terms([(r["term"], r["toxic"], r["clean"]) for r in found.collect()], least)
     counts.unpersist()
     automaton, reporting = build_automaton(terms), exact_automaton(REPORTING)
 
@@ -282,7 +313,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = TRAIN_DO
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """A score from 0 to 1 for the whole text of every document (columns doc_id and text). A null or empty text scores 0."""
+    """A score from 0 to 1 for the whole text of every document (columns doc_id and text). A null or empty text scores 0, repeated rows score alike."""
     return map_texts(documents, "score double", pa.schema([("score", pa.float64())]), lambda texts: {"score": model.score(texts)})
 
 

@@ -95,12 +95,13 @@ def build_automaton(terms: list[str]) -> Automaton:
         return frozenset((n, e) for n, e in every if not e or (n, 0) not in every)
 
     letters = sorted({byte for node in trie for byte in node})
-    other = -1  # any byte that no term has
+    column = {-1: 0} | {byte: i for i, byte in enumerate(letters, 1)}  # -1 is any byte that no term has
     start = closed({(0, 0)})
     numbers, queue, steps = {frozenset(): 0, start: 1}, [start], [np.zeros(len(letters) + 1, np.int32)]
     for state in queue:
         row = np.zeros(len(letters) + 1, np.int32)
-        for column, byte in enumerate([other, *letters]):
+        # Letters that lead no further here do what a byte of no term does.
+        for byte in [-1, *sorted({b for node, _ in state for b in trie[node]})]:
             after = set()
             for node, edits in state:
                 if node in stems and not edits:
@@ -114,7 +115,9 @@ def build_automaton(terms: list[str]) -> Automaton:
             if found and found not in numbers:
                 numbers[found] = len(numbers)
                 queue.append(found)
-            row[column] = numbers[found]
+            if byte < 0:
+                row[:] = numbers[found]
+            row[column[byte]] = numbers[found]
         steps.append(row)
     term, edits = np.full(len(numbers), -1, np.int32), np.zeros(len(numbers), np.int8)
     for state, number in numbers.items():

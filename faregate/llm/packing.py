@@ -27,8 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm.tokens import word_tokenizer
-from faregate.llm.words import slices
+from faregate.llm.tokens import WordTokenizer
+from faregate.llm.words import return_memory, slices
 from faregate.sources.landed import read_table
 
 END_ID = 2
@@ -133,7 +133,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition)
+        tokenizer = WordTokenizer(definition)
         sequence = step = TaskContext.get().partitionId() << 36
         held: list[tuple] = []  # doc_id, its tokens in all, where these ids start in it, ids
         gathered = 0
@@ -168,7 +168,10 @@ def pack_documents(
                 if gathered >= BLOCK_TOKENS:
                     yield from flush(last=False)
             batch = part = None  # or this batch would be held until the next one is there
+        tokenizer = None  # the worker lives on, and later tasks and stages need the memory
         yield from flush(last=True)
+        held = []
+        return_memory()
 
     narrow = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return narrow.mapInArrow(pack, PIECES)

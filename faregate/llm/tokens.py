@@ -1,9 +1,8 @@
-"""Token ids of whole texts under a word-end BPE vocabulary, encoding each distinct word once per worker."""
+"""Token ids of whole texts under a word-end BPE vocabulary, encoding each distinct word once per task."""
 
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -11,7 +10,7 @@ import pyarrow as pa
 
 from faregate.llm.words import words_of
 
-# Words that a worker remembers before it starts afresh; about 100 bytes each.
+# Words that a task remembers before it starts afresh; about 100 bytes each.
 REMEMBERED_WORDS = 300_000
 # Words encoded in one call; the tokenizer's own records take some hundred bytes for each.
 WORDS_AT_ONCE = 10_000
@@ -94,9 +93,3 @@ class WordTokenizer:
         lengths = self.length[found]
         before = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[runs(self.place[found], lengths)], np.diff(before[words.first])
-
-
-@lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per vocabulary and worker, so that later tasks find the words of earlier ones."""
-    return WordTokenizer(definition)

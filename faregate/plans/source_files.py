@@ -19,7 +19,6 @@ read, or whose name lacks what the table needs, fails the load.
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +44,29 @@ def _from_path(pattern: str, group: int) -> Column:
     return F.when(found != "", found).otherwise(F.raise_error(F.concat(F.lit("the name lacks what the table needs: "), path)))
 
 
-def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All monthly trip files under a folder, each fitted to the declared schema by itself, with its name as ``source_file``."""
+def read_trip_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All monthly trip files under a folder by name, each fitted to the declared schema by itself."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(folder)
     month = F.regexp_extract("path", f"^(.*{MONTH_FILE})", 1)
     files = [r[0] for r in listed.select(month.alias("file")).distinct().orderBy("file").collect()]  # one row per month
     if not files or not files[0]:
         raise ValueError(f"{folder} has no trip files, or some that aren't named by a month")
-    months = [
-        conform(spark.read.parquet(file), TRIP_SOURCE_SCHEMA, nan_to_null=False).withColumn("source_file", F.lit(file.rsplit("/")[-1].split("=")[-1]))
-        for file in files
-    ]
-    return reduce(DataFrame.unionByName, months)
+    months: dict[str, DataFrame] = {}
+    for file in files:
+        name, rows = file.rsplit("/")[-1].split("=")[-1], conform(spark.read.parquet(file), TRIP_SOURCE_SCHEMA, nan_to_null=False)
+        months[name] = months[name].unionByName(rows) if name in months else rows
+    return months
+
+
+def write_trip_months(months: dict[str, DataFrame], path: str) -> None:
+    """Write a new table of trips with a partition for each month file.
+
+    Each month goes straight to its folder: one write of them all would sort every task's rows by month first.
+    """
+    first = next(iter(months.values()))
+    first.limit(0).withColumn("source_file", F.lit("")).write.mode("errorifexists").partitionBy("source_file").parquet(path)
+    for name, rows in months.items():
+        rows.write.mode("errorifexists").parquet(f"{path}/source_file={name}")
 
 
 def read_weather_files(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
@@ -89,16 +99,16 @@ def load_source_folder(spark: SparkSession, folder: str, tables_dir: str, whole_
     """
     root = folder.rstrip("/")
     tables = {
-        landed.YELLOW_TRIPS: read_trip_files(spark, f"{root}/trips"),
         landed.TAXI_ZONES: read_zone_csv(spark, f"{root}/geo/taxi_zone_lookup.csv"),
         landed.WEATHER_DOCS: read_weather_files(spark, f"{root}/weather", whole_files),
         landed.PERMITS: read_permits_json(spark, f"{root}/events", whole_files),
         landed.POI_DOCS: read_poi_files(spark, f"{root}/pois", whole_files),
     }
-    report = []
+    write_trip_months(read_trip_files(spark, f"{root}/trips"), landed.table_path(tables_dir, landed.YELLOW_TRIPS))
     for name, rows in tables.items():
-        by = ["source_file"] if name == landed.YELLOW_TRIPS else []
-        rows.write.mode("errorifexists").partitionBy(*by).parquet(landed.table_path(tables_dir, name))
+        rows.write.mode("errorifexists").parquet(landed.table_path(tables_dir, name))
+    report = []
+    for name in (landed.YELLOW_TRIPS, *tables):
         table = landed.read_table(spark, tables_dir, name)
         report.append((name, *table.agg(F.count(F.lit(1)), count_missing(table)).first()))
         log.info("loaded %s: %d rows, %d missing values", *report[-1])

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from faregate.plans import reports
 from faregate.plans.landing import export_table, read_csv_table
-from faregate.plans.source_files import load_source_folder
+from faregate.plans.source_files import load_source_folder, read_trip_files, write_trip_months
 from faregate.schemas import TRIP_SOURCE_SCHEMA
 from faregate.sources import landed
 from tests.test_jobs import D1, landed_trip
@@ -50,6 +50,19 @@ def test_downloaded_folder(spark, files, tmp_path):
     assert landed.yellow_trips(spark, out).first()["source_file"] == "yellow_tripdata_2025-01.parquet"
 
 
+def test_trips_are_written_by_month_without_a_sort(spark, tmp_path):
+    """Also when a month's file lies in two folders; a table that is there already stays as it is."""
+    for place, month, minutes in (("a", "01", 2), ("b", "01", 3), ("b", "02", 4)):
+        trips = [{k: v for k, v in landed_trip(D1, m).items() if k != "source_file"} for m in range(minutes)]
+        spark.createDataFrame(trips, TRIP_SOURCE_SCHEMA).write.parquet(f"{tmp_path}/files/{place}/yellow_tripdata_2025-{month}.parquet")
+    months, path = read_trip_files(spark, f"{tmp_path}/files"), landed.table_path(str(tmp_path), landed.YELLOW_TRIPS)
+    write_trip_months(months, path)
+    counts = {r[0]: r[1] for r in landed.yellow_trips(spark, str(tmp_path)).groupBy("source_file").count().collect()}
+    assert counts == {"yellow_tripdata_2025-01.parquet": 5, "yellow_tripdata_2025-02.parquet": 4}
+    with pytest.raises(PySparkException):
+        write_trip_months(months, path)
+
+
 @pytest.mark.parametrize(
     "name,text",
     [

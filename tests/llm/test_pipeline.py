@@ -32,3 +32,19 @@ def test_all_stages(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in pieces.select("doc_id").distinct().collect()} == kept[3]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == pieces.count()
+
+
+def test_stages_hand_few_texts_at_once_to_python(spark):
+    """A smaller limit of the session's own stays."""
+    import corpus_pipeline
+
+    seen = []
+    stage = corpus_pipeline.in_small_batches(lambda spark, docs, sf_dir: seen.append(spark.conf.get(corpus_pipeline.ARROW_ROWS)) or docs)
+    before = spark.conf.get(corpus_pipeline.ARROW_ROWS)
+    try:
+        for rows in ("10000", "0", "50"):
+            spark.conf.set(corpus_pipeline.ARROW_ROWS, rows)
+            stage(spark, spark.range(1), "")
+    finally:
+        spark.conf.set(corpus_pipeline.ARROW_ROWS, before)
+    assert seen == ["1000", "1000", "50"]
